@@ -1,0 +1,20 @@
+"""Broadcast a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs as its own small job on the side meant to be broadcast
+    (a rule table, an aggregated lookup), never on the large side. Above the
+    bound the join falls back to a shuffle join, where AQE's skew handling
+    splits hot keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

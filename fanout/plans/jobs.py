@@ -1,0 +1,504 @@
+"""Named jobs over a folder of Parquet tables (``<dir>/<table>.parquet``).
+
+Each job takes ``(spark, tables_dir)`` and returns a DataFrame. Jobs that
+export write under a fresh folder inside the cluster's shared folder
+(``spark.checkpoint.dir``) and return what they wrote, read back from
+storage. Where SQL can state a job's result, the DuckDB statement over the
+same tables sits beside the job as ``<JOB>_SQL``; tests compare the two.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fanout.functions.rules import BUILTIN_STATE_RULES, first_match
+from fanout.functions.slug import slug
+from fanout.functions.text import partition_readback, plain_csv_readback
+from fanout.operators.conform import conform, count_by, derive, distinct_keys, keep_equal, keep_in
+from fanout.operators.lookup import map_by_table, rule_hits as rule_hits_of, rule_lookup as rule_lookup_of
+from fanout.operators.lookup import rule_shadowing as rule_shadowing_of
+from fanout.operators.profile import csv_losses, near_misses, slug_guard as slug_guard_of, unmapped_values
+from fanout.operators.reconcile import change_summary, reconcile, rerun_scope as rerun_scope_of
+from fanout.plans import sql
+from fanout.plans.restaurants import (EXPORT_COLUMNS, EXPORT_SCHEMA, FILE_COLUMNS, KEY, PARTITION_BY,
+                                      RESTAURANT_COLUMNS, classify, read_restaurant_export,
+                                      restaurant_manifest, run_export)
+from fanout.session import fresh_dir
+from fanout.sinks.csv import write_csv
+from fanout.sinks.export import export_by_key
+from fanout.sinks.hadoop_fs import Fs
+from fanout.sources.export_reader import scan_export
+from fanout.sources.listing import incomplete_exports as incomplete_exports_of
+from fanout.sources.listing import listing_manifest as listing_manifest_of
+from fanout.sources.splits import RangeSplit, read_split
+from fanout.sources.tables import table
+from fanout.streaming.export_stream import start_export_stream
+
+RESTAURANTS = "restaurants"
+RESTAURANTS_NEXT = "restaurants_next"
+STATE_RULES = "state_rules"
+OBJECT_LISTING = "object_listing"
+DOCUMENTS = "documents"
+
+# Cities kept by the city filter job, matched exactly.
+SELECTED_CITIES = ("Noida", "Agra", "Mumbai", "Bangalore")
+# State re-exported by the single-state job.
+SINGLE_STATE = "Karnataka"
+# Export roots looked at by the incomplete-export report.
+EXPORT_ROOTS = ("restaurant_exports", "staging/restaurant_exports")
+# Range split of the source snapshot: res_id stride bounds and parallel reads.
+SNAPSHOT_SPLIT = RangeSplit("res_id", lower=0, upper=2_000_000, parts=8)
+
+_PRELUDE = "WITH " + sql.builtin_rules_cte() + ", " + sql.mapped_cte()
+_NEXT_PRELUDE = _PRELUDE + ", " + sql.mapped_cte(RESTAURANTS_NEXT, "mapped_next")
+_CUSTOM_PRELUDE = "WITH " + sql.mapped_cte(rules=STATE_RULES)
+_EXPORTED = sql.exported_rows()
+
+
+class ExportStopped(RuntimeError):
+    """Raised to stop an export part-way, as an operator or a failure would."""
+
+
+def _mapped(spark: SparkSession, tables_dir: str, name: str = RESTAURANTS) -> DataFrame:
+    return classify(table(spark, tables_dir, name))
+
+
+# --- exports ---------------------------------------------------------------
+
+REGIONAL_EXPORT_SQL = f"{_PRELUDE} {_EXPORTED}"
+
+
+def regional_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export restaurants in one pass to a CSV dataset per state slug; return it read back."""
+    root = fresh_dir(spark, "regional_export")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
+    return read_restaurant_export(spark, root)
+
+
+REGIONAL_EXPORT_CUSTOM_RULES_SQL = f"{_CUSTOM_PRELUDE} {_EXPORTED}"
+
+
+def regional_export_custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional export with city-to-state rules read from the rule table."""
+    root = fresh_dir(spark, "regional_export_custom_rules")
+    run_export(table(spark, tables_dir, RESTAURANTS), table(spark, tables_dir, STATE_RULES), root)
+    return read_restaurant_export(spark, root)
+
+
+REGIONAL_EXPORT_RERUN_SQL = (
+    f"{_NEXT_PRELUDE}, new_slugs AS (SELECT DISTINCT {sql.slug_sql('State')} AS slug FROM mapped_next), "
+    f"final AS (SELECT * FROM mapped_next UNION ALL SELECT * FROM mapped "
+    f"WHERE {sql.slug_sql('State')} NOT IN (SELECT slug FROM new_slugs)) "
+    f"{sql.exported_rows('final')}")
+
+
+def regional_export_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export restaurants, then rerun on the later extract into the same root.
+
+    Slugs present in the later extract are replaced whole; the others keep
+    the first run's files.
+    """
+    root = fresh_dir(spark, "regional_export_rerun")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
+    run_export(table(spark, tables_dir, RESTAURANTS_NEXT), BUILTIN_STATE_RULES, root)
+    return read_restaurant_export(spark, root)
+
+
+REGIONAL_EXPORT_RESTART_SQL = REGIONAL_EXPORT_RERUN_SQL
+
+
+def regional_export_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun that is stopped after publishing its first slug, then run again to the end.
+
+    While stopped, each slug holds its whole old or whole new rows; the run
+    after the stop finishes the job and the root equals an uninterrupted rerun.
+    """
+    root = fresh_dir(spark, "regional_export_restart")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
+    later = table(spark, tables_dir, RESTAURANTS_NEXT)
+
+    def stop(slug_name: str) -> None:
+        raise ExportStopped(f"stopped after publishing {slug_name}")
+
+    try:
+        run_export(later, BUILTIN_STATE_RULES, root, on_published=stop)
+    except ExportStopped:
+        pass
+    run_export(later, BUILTIN_STATE_RULES, root)
+    return read_restaurant_export(spark, root)
+
+
+REGIONAL_EXPORT_STREAM_SQL = REGIONAL_EXPORT_SQL
+
+
+def regional_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the restaurant files into per-slug datasets by appending; return them read back."""
+    work = fresh_dir(spark, "regional_export_stream")
+    source = f"{tables_dir.rstrip('/')}/{RESTAURANTS}.parquet"
+    fs = Fs(spark, source)
+    is_dir = fs.fs.getFileStatus(fs.path(source)).isDirectory()
+    schema = table(spark, tables_dir, RESTAURANTS).schema
+    query = start_export_stream(
+        spark, source if is_dir else tables_dir.rstrip("/"), schema, f"{work}/root", f"{work}/checkpoint",
+        file_glob=None if is_dir else f"{RESTAURANTS}.parquet", max_files_per_trigger=1)
+    query.awaitTermination()
+    return read_restaurant_export(spark, f"{work}/root")
+
+
+SINGLE_STATE_EXPORT_SQL = f"{_PRELUDE} {_EXPORTED} WHERE State = '{SINGLE_STATE}'"
+
+
+def single_state_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-export one state into its slug directory only; return that slug read back.
+
+    The state's cities are derived from the rules, so the filter reaches the
+    Parquet scan as an ``IN`` list instead of reading every row.
+    """
+    cities = [c for c, label in first_match(BUILTIN_STATE_RULES).items() if label == SINGLE_STATE]
+    source = keep_in(table(spark, tables_dir, RESTAURANTS), "city", cities)
+    rows = keep_equal(classify(source), KEY, SINGLE_STATE)
+    root = fresh_dir(spark, "single_state_export")
+    result = export_by_key(rows, root, KEY, PARTITION_BY)
+    return read_restaurant_export(spark, root, slugs=result.published)
+
+
+STRICT_CSV_EXPORT_SQL = (
+    f"{_PRELUDE} SELECT Restaurant_ID, CASE WHEN Name = '\\N' THEN NULL ELSE Name END AS Name, "
+    + ", ".join(f"CASE WHEN {c} = '\\N' THEN NULL ELSE {c} END AS {c}" if c != "City" else "nullif(City, '') AS City"
+                for c in EXPORT_COLUMNS[2:-1])
+    + ", State FROM mapped")
+
+
+def strict_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional export in the lossless dialect (header, \\N for null, no trimming)."""
+    root = fresh_dir(spark, "strict_csv_export")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root, dialect="strict")
+    return read_restaurant_export(spark, root, dialect="strict")
+
+
+VERIFIED_EXPORT_SQL = f"{_PRELUDE} SELECT State, count(*) AS expected_rows, count(*) AS actual_rows, true AS is_match FROM mapped GROUP BY State"
+
+
+def verified_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export, read back, and reconcile per state with the input after known CSV losses."""
+    mapped = _mapped(spark, tables_dir)
+    root = fresh_dir(spark, "verified_export")
+    export_by_key(mapped, root, KEY, PARTITION_BY)
+    string_file_columns = [c for c in FILE_COLUMNS if c != "Restaurant_ID"]
+    expected = mapped.withColumns(
+        {**{c: plain_csv_readback(c) for c in string_file_columns}, "City": partition_readback("City")})
+    actual = read_restaurant_export(spark, root)
+    return reconcile(expected, actual, KEY, list(EXPORT_COLUMNS))
+
+
+EXPORT_MANIFEST_SQL = f"{_PRELUDE} SELECT State, nullif(City, '') AS City, count(*) AS n_rows FROM mapped GROUP BY 1, 2"
+
+
+def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export, then list each written partition with its rows, data files and bytes."""
+    root = fresh_dir(spark, "export_manifest")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
+    return restaurant_manifest(spark, root)
+
+
+# --- reruns ----------------------------------------------------------------
+
+RERUN_SCOPE_SQL = (
+    f"{_NEXT_PRELUDE}, b AS (SELECT {sql.slug_sql('State')} AS slug, count(*) AS n FROM mapped GROUP BY 1), "
+    f"a AS (SELECT {sql.slug_sql('State')} AS slug, count(*) AS n FROM mapped_next GROUP BY 1) "
+    f"SELECT coalesce(b.slug, a.slug) AS slug, CASE WHEN a.n IS NOT NULL THEN 'replace' ELSE 'keep' END AS action, "
+    f"coalesce(b.n, 0) AS rows_before, coalesce(a.n, b.n) AS rows_after FROM b FULL OUTER JOIN a ON b.slug = a.slug")
+
+
+def rerun_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state slug of either extract: whether a rerun replaces or keeps it, rows before and after."""
+    before = _mapped(spark, tables_dir).select(slug(KEY).alias("slug"))
+    after = _mapped(spark, tables_dir, RESTAURANTS_NEXT).select(slug(KEY).alias("slug"))
+    return rerun_scope_of(before, after, "slug")
+
+
+_ROW = ", ".join(EXPORT_COLUMNS)
+RERUN_CHANGE_SUMMARY_SQL = (
+    f"{_NEXT_PRELUDE}, "
+    f"b AS (SELECT {sql.slug_sql('State')} AS slug, {_ROW}, count(*) AS n FROM mapped GROUP BY ALL), "
+    f"a AS (SELECT {sql.slug_sql('State')} AS slug, {_ROW}, count(*) AS n FROM mapped_next GROUP BY ALL), "
+    f"j AS (SELECT coalesce(b.slug, a.slug) AS slug, coalesce(b.n, 0) AS nb, coalesce(a.n, 0) AS na FROM b FULL OUTER JOIN a "
+    f"ON b.slug = a.slug AND " + " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in EXPORT_COLUMNS) + "), "
+    f"s AS (SELECT slug, sum(nb) AS rb, sum(na) AS ra, sum(least(nb, na)) AS k FROM j GROUP BY slug) "
+    f"SELECT slug, rb AS rows_before, CASE WHEN ra > 0 THEN ra ELSE rb END AS rows_after, "
+    f"CASE WHEN ra > 0 THEN k ELSE rb END AS rows_kept, rb - CASE WHEN ra > 0 THEN k ELSE rb END AS rows_removed, "
+    f"CASE WHEN ra > 0 THEN ra - k ELSE 0 END AS rows_added FROM s")
+
+
+def rerun_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state slug: whole rows a rerun with the later extract removes, adds and keeps."""
+    before = _mapped(spark, tables_dir).withColumn("slug", slug(KEY))
+    after = _mapped(spark, tables_dir, RESTAURANTS_NEXT).withColumn("slug", slug(KEY))
+    return change_summary(before, after, "slug", list(EXPORT_COLUMNS))
+
+
+# --- rules -----------------------------------------------------------------
+
+VALUE_MAP_LOOKUP_SQL = f"{_CUSTOM_PRELUDE} SELECT Restaurant_ID, City, State FROM mapped"
+
+
+def value_map_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify each restaurant's city by the rule table (lowest priority wins), rows kept once."""
+    src = table(spark, tables_dir, RESTAURANTS).select(F.col("res_id").alias("Restaurant_ID"),
+                                                       F.col("city").alias("City"))
+    return map_by_table(src, "City", table(spark, tables_dir, STATE_RULES), KEY)
+
+
+RULE_LOOKUP_SQL = (
+    "SELECT city, arg_min(state, priority) AS state, min(priority) AS priority, count(*) AS rules_for_city, "
+    "count(DISTINCT state) > 1 AS is_conflicting FROM state_rules WHERE city IS NOT NULL GROUP BY city")
+
+
+def rule_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule table as one row per city text: deciding rule, rule count, conflict flag."""
+    return rule_lookup_of(table(spark, tables_dir, STATE_RULES)).select(
+        "city", "state", "priority", "rules_for_city", "is_conflicting")
+
+
+RULE_SHADOWING_SQL = (
+    "WITH d AS (SELECT city, min(priority) AS p, arg_min(state, priority) AS s FROM state_rules "
+    "WHERE city IS NOT NULL GROUP BY city) "
+    "SELECT r.priority, r.city, r.state, d.p AS shadowed_by, "
+    "CASE WHEN r.city IS NULL THEN NULL ELSE r.state = d.s END AS same_state "
+    "FROM state_rules r LEFT JOIN d ON r.city = d.city WHERE r.city IS NULL OR r.priority > d.p")
+
+
+def rule_shadowing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that can never decide a row: null city, or shadowed by a lower priority."""
+    return rule_shadowing_of(table(spark, tables_dir, STATE_RULES))
+
+
+RULE_HITS_SQL = (
+    "WITH d AS (SELECT city, min(priority) AS p FROM state_rules WHERE city IS NOT NULL GROUP BY city), "
+    "h AS (SELECT d.p, count(*) AS n FROM restaurants r LEFT JOIN d ON r.city = d.city GROUP BY d.p) "
+    "SELECT s.priority, s.city, s.state, coalesce(h.n, 0) AS hits FROM state_rules s LEFT JOIN h ON s.priority = h.p "
+    "UNION ALL SELECT NULL, NULL, NULL, coalesce((SELECT n FROM h WHERE p IS NULL), 0)")
+
+
+def rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each rule of the rule table decides, and one row for rows no rule decides."""
+    return rule_hits_of(table(spark, tables_dir, RESTAURANTS), "city", table(spark, tables_dir, STATE_RULES))
+
+
+UNMAPPED_CITY_REPORT_SQL = (
+    f"{_PRELUDE} SELECT City AS city, count(*) AS n_rows, count(DISTINCT Restaurant_ID) AS n_restaurants "
+    "FROM mapped WHERE State = 'Unknown' GROUP BY City")
+
+
+def unmapped_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City values no built-in rule matches, with rows and distinct restaurants each."""
+    return unmapped_values(table(spark, tables_dir, RESTAURANTS), "city", BUILTIN_STATE_RULES, "res_id")
+
+
+_FOLD = "lower(regexp_replace({c}, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g'))"
+CITY_NEAR_MISSES_SQL = (
+    f"WITH {sql.builtin_rules_cte()}, "
+    "first AS (SELECT city, arg_min(state, priority) AS state, min(priority) AS p FROM builtin_rules GROUP BY city), "
+    f"folded AS (SELECT {_FOLD.format(c='city')} AS f, arg_min(city, p) AS rule_city, arg_min(state, p) AS state "
+    "FROM first GROUP BY 1), "
+    "c AS (SELECT city, count(*) AS n_rows FROM restaurants WHERE city IS NOT NULL "
+    "AND city NOT IN (SELECT city FROM builtin_rules) GROUP BY city) "
+    f"SELECT c.city, folded.rule_city, folded.state, c.n_rows FROM c JOIN folded ON {_FOLD.format(c='c.city')} = folded.f")
+
+
+def city_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmapped city spellings equal to a rule city up to letter case and surrounding white space."""
+    return near_misses(table(spark, tables_dir, RESTAURANTS), "city", BUILTIN_STATE_RULES)
+
+
+SLUG_GUARD_SQL = (
+    "WITH k AS (SELECT DISTINCT city AS key FROM restaurants), "
+    f"s AS (SELECT key, {sql.slug_sql('key')} AS slug FROM k), "
+    "n AS (SELECT slug, count(*) AS n FROM s WHERE slug IS NOT NULL GROUP BY slug), "
+    "p AS (SELECT s.key, s.slug, CASE WHEN s.key IS NULL THEN 'null' WHEN s.slug = '' THEN 'empty' "
+    "WHEN starts_with(s.slug, '_') OR starts_with(s.slug, '.') THEN 'hidden' "
+    "WHEN regexp_matches(s.slug, '[\\x00-\\x1F\\x7F\"#%''*/:=?\\\\\\[\\]^{}]') THEN 'escape' "
+    "WHEN n.n > 1 THEN 'collision' END AS problem FROM s LEFT JOIN n ON s.slug = n.slug) "
+    "SELECT * FROM p WHERE problem IS NOT NULL")
+
+
+def slug_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City values whose directory slug is unsafe or shared with another value."""
+    return slug_guard_of(table(spark, tables_dir, RESTAURANTS), "city")
+
+
+DISTINCT_STATES_SQL = f"{_PRELUDE} SELECT State, {sql.slug_sql('State')} AS slug, count(*) AS n_rows FROM mapped GROUP BY State"
+
+
+def distinct_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States present after mapping, with their directory slug and row count."""
+    return count_by(_mapped(spark, tables_dir).select(KEY), KEY).select(
+        KEY, slug(KEY).alias("slug"), "n_rows")
+
+
+# --- filters, projections and sinks ---------------------------------------
+
+RESTAURANTS_IN_CITIES_SQL = "SELECT * FROM restaurants WHERE city IN (" + ", ".join(
+    f"'{c}'" for c in SELECTED_CITIES) + ")"
+
+
+def restaurants_in_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurant rows whose city is one of the selected cities, matched exactly."""
+    return keep_in(table(spark, tables_dir, RESTAURANTS), "city", SELECTED_CITIES)
+
+
+PLAIN_CSV_OVERWRITE_SQL = (
+    "SELECT doc_id, " + ", ".join(sql.plain_readback(c) for c in ("text", "lang", "source"))
+    + ", n_chars FROM documents")
+
+
+def plain_csv_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump documents as headerless plain CSV over a path and read it back."""
+    docs = table(spark, tables_dir, DOCUMENTS).select("doc_id", "text", "lang", "source", "n_chars")
+    path = fresh_dir(spark, "plain_csv_overwrite")
+    write_csv(docs, path, "plain", mode="overwrite")
+    return (spark.read.schema(docs.schema).option("multiLine", "true").csv(path))
+
+
+PLAIN_CSV_LOSSES_SQL = "WITH " + ", ".join(
+    f"{c}_l AS (SELECT '{c}' AS \"column\", 'edge_space' AS kind, count(*) AS n_rows FROM restaurants "
+    f"WHERE regexp_matches({c}, '^[\\x00-\\x20]|[\\x00-\\x20]$') "
+    f"UNION ALL SELECT '{c}', 'empty', count(*) FROM restaurants WHERE {c} = '')"
+    for c in ("name", "establishment", "address", "locality", "cuisines", "timings", "rating_text")) + (
+    ", city_l AS (SELECT 'city' AS \"column\", 'empty' AS kind, count(*) AS n_rows FROM restaurants WHERE city = '') "
+    "SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT * FROM {c}_l" for c in ("name", "establishment", "address", "locality", "cuisines",
+                                          "timings", "rating_text", "city")) + ") WHERE n_rows > 0")
+
+
+def plain_csv_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant column and kind, values a plain-CSV export will not read back unchanged."""
+    src = table(spark, tables_dir, RESTAURANTS)
+    file_sources = [src_name for src_name, out in RESTAURANT_COLUMNS.items() if out in FILE_COLUMNS]
+    return csv_losses(src, file_sources, ["city"])
+
+
+SOURCE_SNAPSHOT_SQL = "SELECT * FROM restaurants"
+
+
+def source_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole restaurant source read as parallel res_id range splits, every row once."""
+    return read_split(lambda: table(spark, tables_dir, RESTAURANTS), SNAPSHOT_SPLIT)
+
+
+# --- bucket inventory ------------------------------------------------------
+
+def listing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live export data files and bytes per export root, slug, State and City."""
+    return listing_manifest_of(table(spark, tables_dir, OBJECT_LISTING))
+
+
+def incomplete_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export slug directories left unfinished: no success marker, or temporary leftovers."""
+    return incomplete_exports_of(table(spark, tables_dir, OBJECT_LISTING), EXPORT_ROOTS)
+
+
+# --- single operators of the export, on the restaurant table ---------------
+
+PROJECT_COLUMNS_SQL = "SELECT " + ", ".join(RESTAURANT_COLUMNS) + " FROM restaurants"
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine source columns the export keeps, in order."""
+    return conform(table(spark, tables_dir, RESTAURANTS), list(RESTAURANT_COLUMNS))
+
+
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(f"{s} AS {t}" for s, t in RESTAURANT_COLUMNS.items()) + " FROM restaurants"
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine kept columns under their published names."""
+    return conform(table(spark, tables_dir, RESTAURANTS), RESTAURANT_COLUMNS)
+
+
+DERIVE_COLUMN_SQL = f"{RENAME_COLUMNS_SQL.replace(' FROM restaurants', '')}, concat_ws(', ', locality, city) AS Area FROM restaurants"
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed rows with one appended expression column (locality and city joined)."""
+    renamed = conform(table(spark, tables_dir, RESTAURANTS), RESTAURANT_COLUMNS)
+    return derive(renamed, {"Area": F.concat_ws(", ", "Locality", "City")})
+
+
+VALUE_MAP_SQL = f"{_PRELUDE} SELECT Restaurant_ID, City, State FROM mapped"
+
+
+def value_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City mapped to State by the built-in rules as one column expression."""
+    return _mapped(spark, tables_dir).select("Restaurant_ID", "City", KEY)
+
+
+FILTER_EQUALS_SQL = f"{_PRELUDE} SELECT * FROM mapped WHERE State = 'Unknown'"
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped rows whose derived State equals 'Unknown'."""
+    return keep_equal(_mapped(spark, tables_dir), KEY, "Unknown")
+
+
+SLUGIFY_SQL = f"{_PRELUDE} SELECT Restaurant_ID, {sql.slug_sql('State')} AS slug FROM mapped"
+
+
+def slugify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory slug of each row's state."""
+    return _mapped(spark, tables_dir).select("Restaurant_ID", slug(KEY).alias("slug"))
+
+
+DISTINCT_KEYS_SQL = f"{_PRELUDE} SELECT DISTINCT State FROM mapped"
+
+
+def distinct_state_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct mapped states, unordered."""
+    return distinct_keys(_mapped(spark, tables_dir), KEY)
+
+
+CSV_PARTITIONED_SQL = f"{_PRELUDE} {_EXPORTED} WHERE State = 'Tamil Nadu'"
+
+
+def csv_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write mapped rows as one CSV dataset partitioned by State and City; read one state back.
+
+    The read prunes partitions: only the Tamil Nadu directories are scanned.
+    """
+    path = fresh_dir(spark, "csv_partitioned")
+    write_csv(_mapped(spark, tables_dir), path, "plain", partition_by=PARTITION_BY)
+    back = (spark.read.schema(_export_struct()).option("multiLine", "true").csv(path)
+            .select(*EXPORT_COLUMNS))
+    return back.filter(F.col(KEY) == "Tamil Nadu")
+
+
+FANOUT_EXPORT_SQL = f"{_PRELUDE} SELECT Restaurant_ID, State, nullif(City, '') AS City, {sql.slug_sql('State')} AS slug FROM mapped"
+
+
+def fanout_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export by state slug; return each row with the slug taken from its file's path."""
+    root = fresh_dir(spark, "fanout_export")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
+    scan = scan_export(spark, root, _export_struct())
+    path_slug = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -4)
+    return scan.select("Restaurant_ID", KEY, "City", path_slug.alias("slug"))
+
+
+SCOPED_OVERWRITE_SQL = (
+    f"{_PRELUDE}, final AS (SELECT * FROM mapped WHERE State <> 'Karnataka' OR City = 'Mysore') "
+    f"{sql.exported_rows('final')}")
+
+
+def scoped_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export all, then only the Mysore rows: Karnataka is replaced whole, other states kept."""
+    root = fresh_dir(spark, "scoped_overwrite")
+    src = table(spark, tables_dir, RESTAURANTS)
+    run_export(src, BUILTIN_STATE_RULES, root)
+    run_export(keep_equal(src, "city", "Mysore"), BUILTIN_STATE_RULES, root)
+    return read_restaurant_export(spark, root)
+
+
+def _export_struct() -> StructType:
+    return StructType.fromDDL(EXPORT_SCHEMA)
