@@ -19,18 +19,20 @@ class CsvDialect:
 # Spark's defaults, unchanged: no header, comma, backslash escapes an inner quote,
 # nothing for null, "" for an empty string. Writing trims every character at or
 # below U+0020 from value edges, and an empty field reads back as null. Records
-# may span lines, so reading needs multiLine.
-PLAIN = CsvDialect("plain", {}, {"multiLine": "true"})
+# may span lines, so reading needs multiLine. The reader's line separator is
+# pinned to "\n": left to auto-detection, a CRLF inside the first quoted value
+# of a file becomes the separator, and later records merge or vanish.
+PLAIN = CsvDialect("plain", {"lineSep": "\n"}, {"multiLine": "true", "lineSep": "\n"})
 
 # Lossless apart from the literal text \N: a header line, doubled quotes, \N for
 # null, "" for the empty string and no trimming on either side.
 STRICT = CsvDialect(
     "strict",
     {"header": "true", "escape": '"', "nullValue": "\\N", "emptyValue": '""',
-     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"},
     {"header": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "",
      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-     "multiLine": "true"},
+     "multiLine": "true", "lineSep": "\n"},
 )
 
 DIALECTS = {d.name: d for d in (PLAIN, STRICT)}

@@ -18,6 +18,13 @@ def _schema(spark: SparkSession, schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str,
+             dialect: str | CsvDialect = "plain") -> DataFrame:
+    """CSV files read with an explicit schema in the given dialect (partition columns included)."""
+    d = resolve_dialect(dialect)
+    return spark.read.schema(_schema(spark, schema)).options(**d.read_options).csv(path)
+
+
 def slug_dirs(spark: SparkSession, root: str) -> list[str]:
     """Published slug directories of ROOT (hidden names skipped)."""
     fs = Fs(spark, root)
