@@ -12,6 +12,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.maxMetadataStringLength", "1000")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
