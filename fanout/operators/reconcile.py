@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanout.functions.fingerprint import multiset_fingerprint, row_hashes
+from fanout.operators.broadcast import checked_broadcast
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, key: str,
@@ -51,21 +52,24 @@ def change_summary(before: DataFrame, after: DataFrame, key: str, columns: Seque
 
     Keys present in ``after`` are replaced by its rows; other keys keep theirs.
     ``rows_kept`` is the multiset intersection of full rows (null equal to
-    null), computed on 128-bit row fingerprints: each side is grouped by
-    (key, fingerprint), so the shuffle carries fingerprints and counts, not
-    rows, and a hot key spreads over its many distinct fingerprints.
+    null), computed on 128-bit row fingerprints. Only rows of replaced keys
+    are fingerprinted: the distinct keys of ``after`` (a size-checked small
+    set) are broadcast to flag them, so rows of kept keys collapse map-side
+    into one group per key and task. The shuffle carries fingerprints and
+    counts, not rows, and a hot key spreads over its many fingerprints.
     """
-    def grouped(df: DataFrame, name: str) -> DataFrame:
-        h1, h2 = row_hashes(columns)
-        return (df.select(F.col(key), h1.alias("_h1"), h2.alias("_h2"))
-                .groupBy(key, "_h1", "_h2").agg(F.count(F.lit(1)).alias(name)))
-
-    gb, ga = grouped(before, "_cb"), grouped(after, "_ca")
+    h1, h2 = row_hashes(columns)
+    replaced_keys = checked_broadcast(after.select(key).distinct().withColumn("_replaced", F.lit(True)))
+    flagged = before.join(replaced_keys, on=key, how="left")
+    is_replaced = F.col("_replaced").isNotNull()
+    gb = (flagged.select(F.col(key), F.when(is_replaced, h1).alias("_h1"), F.when(is_replaced, h2).alias("_h2"))
+          .groupBy(key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_cb")))
+    ga = (after.select(F.col(key), h1.alias("_h1"), h2.alias("_h2"))
+          .groupBy(key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_ca")))
+    cb, ca = F.coalesce(F.col("_cb"), F.lit(0)), F.coalesce(F.col("_ca"), F.lit(0))
     per_key = (gb.join(ga, on=[key, "_h1", "_h2"], how="full_outer")
                .groupBy(key)
-               .agg(F.sum(F.coalesce("_cb", F.lit(0))).alias("_before"),
-                    F.sum(F.coalesce("_ca", F.lit(0))).alias("_after"),
-                    F.sum(F.least(F.coalesce("_cb", F.lit(0)), F.coalesce("_ca", F.lit(0)))).alias("_both")))
+               .agg(F.sum(cb).alias("_before"), F.sum(ca).alias("_after"), F.sum(F.least(cb, ca)).alias("_both")))
     replaced = F.col("_after") > 0
     rows_before = F.col("_before").cast("bigint")
     rows_after = F.when(replaced, F.col("_after")).otherwise(F.col("_before")).cast("bigint")

@@ -22,6 +22,7 @@ so there a reader may see a slug directory while it is being copied.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -67,28 +68,35 @@ def recover(fs: Fs, root: str, work: str) -> list[str]:
 
     A slug is only ever taken out of ROOT to be replaced at once, so a retired
     slug that is missing from ROOT means a run stopped between the two renames.
+    One glob lists every retired copy; run folders sort by time.
     """
-    retired_root = f"{work}/retired"
+    present = set(fs.list_dirs(root))
+    newest: dict[str, str] = {}
+    for path in fs.glob_dirs(f"{work}/retired/*/*"):
+        run, name = path.rstrip("/").split("/")[-2:]
+        if name not in present and newest.get(name, ("", ""))[0] < run:
+            newest[name] = (run, path)
     restored: list[str] = []
-    for run in reversed(fs.list_dirs(retired_root)):
-        for name in fs.list_dirs(f"{retired_root}/{run}"):
-            if name in restored or fs.exists(f"{root}/{name}"):
-                continue
-            fs.mkdirs(root)
-            fs.rename(f"{retired_root}/{run}/{name}", f"{root}/{name}")
-            restored.append(name)
+    for name, (_, path) in sorted(newest.items()):
+        fs.mkdirs(root)
+        fs.rename(path, f"{root}/{name}")
+        restored.append(name)
     return restored
 
 
 def check_staged(fs: Fs, staging: str, key: str) -> dict[str, str]:
-    """Map each safe slug to its staged directory, or raise for unsafe ones."""
+    """Map each safe slug to its staged directory, or raise for unsafe ones.
+
+    One glob lists every (slug, key) directory pair of the staging output.
+    """
+    keys_by_slug: dict[str, list[str | None]] = {}
+    for path in fs.glob_dirs(f"{staging}/{SLUG_COLUMN}=*/{key}=*"):
+        slug_dir, key_dir = path.rstrip("/").split("/")[-2:]
+        keys_by_slug.setdefault(slug_dir, []).append(partition_value(key_dir, key))
     problems: list[tuple[str | None, list[str | None], str]] = []
     staged: dict[str, str] = {}
-    for name in fs.list_dirs(staging):
-        if not name.startswith(SLUG_COLUMN + "="):
-            continue
+    for name, keys in sorted(keys_by_slug.items()):
         value = partition_value(name, SLUG_COLUMN)
-        keys = [partition_value(k, key) for k in fs.list_dirs(f"{staging}/{name}")]
         problem = python_slug_problem(value)
         if problem is None and any(k is None for k in keys):
             problem = "null"
@@ -106,13 +114,16 @@ def check_staged(fs: Fs, staging: str, key: str) -> dict[str, str]:
 def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str],
                   dialect: str | CsvDialect = "plain", work_dir: str | None = None,
                   max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
-                  on_published: Callable[[str], None] | None = None) -> ExportResult:
+                  on_published: Callable[[str], None] | None = None,
+                  publish_threads: int = 8) -> ExportResult:
     """Export ``df`` to ``ROOT/<slug of key>/`` partitioned by ``partition_by``, in one pass.
 
     ``key`` must be the first partition column. Rows are never deduplicated,
     validated or sorted. Null, empty, hidden, path-escaping and colliding slugs
     stop the run before anything is published. An empty input writes and
     deletes nothing. ``on_published`` is called with each slug once it is live.
+    Slugs are published by ``publish_threads`` driver threads, since on object
+    stores a rename copies; an error stops further publishing and is raised.
     """
     partition_by = list(partition_by)
     if not partition_by or partition_by[0] != key:
@@ -141,24 +152,38 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
         raise
     if staged:
         fs.mkdirs(root)
+    present = set(fs.list_dirs(root))
     retired = f"{work}/retired/{run}"
-    for name in sorted(staged):
+    if any(name in present for name in staged):
+        fs.mkdirs(retired)
+
+    def publish(name: str) -> str:
         source = f"{staging}/{staged[name]}"
         target = f"{root}/{name}"
         fs.touch(f"{source}/{SUCCESS_MARKER}")
-        moved_aside = False
-        if fs.exists(target):
-            fs.mkdirs(retired)
+        moved_aside = name in present
+        if moved_aside:
             fs.rename(target, f"{retired}/{name}")
-            moved_aside = True
         try:
             fs.rename(source, target)
         except OSError:
             if moved_aside and not fs.exists(target):
                 fs.rename(f"{retired}/{name}", target)
             raise
-        result.published.append(name)
-        if on_published is not None:
-            on_published(name)
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, min(publish_threads, len(staged)))) as pool:
+        pending = {pool.submit(publish, name) for name in sorted(staged)}
+        try:
+            for done in as_completed(pending):
+                name = done.result()
+                result.published.append(name)
+                if on_published is not None:
+                    on_published(name)
+        except BaseException:
+            for f in pending:
+                f.cancel()
+            raise
+    result.published.sort()
     fs.delete_tree(staging)
     return result

@@ -37,6 +37,13 @@ class Fs:
             return []
         return sorted(st.getPath().getName() for st in self.fs.listStatus(self.path(p)) if st.isDirectory())
 
+    def glob_dirs(self, pattern: str) -> list[str]:
+        """Full paths of the directories matching a glob, in one listing call."""
+        found = self.fs.globStatus(self.path(pattern))
+        if found is None:
+            return []
+        return sorted(st.getPath().toString() for st in found if st.isDirectory())
+
     def list_files(self, p: str) -> list[str]:
         if not self.exists(p):
             return []

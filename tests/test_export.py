@@ -97,10 +97,13 @@ def test_stop_between_slugs_then_rerun_completes(spark, scratch):
         raise Stop(name)
 
     with pytest.raises(Stop):
-        _export(spark, root, second, on_published=stop)
+        _export(spark, root, second, on_published=stop, publish_threads=1)
     # While stopped each slug is wholly old or wholly new.
     stopped = _content(spark, root)
-    assert stopped == [(3, "B", "b1"), (8, "A", "a3")]
+    a_rows = [r for r in stopped if r[1] == "A"]
+    b_rows = [r for r in stopped if r[1] == "B"]
+    assert a_rows in ([(1, "A", "a1"), (2, "A", "a2")], [(8, "A", "a3")])
+    assert b_rows in ([(3, "B", "b1")], [(9, "B", "b2")])
     _export(spark, root, second)
     assert _content(spark, root) == sorted(second)
 
