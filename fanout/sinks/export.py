@@ -25,7 +25,8 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from fanout.functions.slug import python_slug_problem, slug
 from fanout.session import run_id as new_run_id
@@ -48,10 +49,13 @@ class UnsafeSlugError(ValueError):
 
 @dataclass
 class ExportResult:
+    """What one export run did: its slugs, the rows it wrote, and slugs it repaired."""
+
     root: str
     run_id: str
     published: list[str] = field(default_factory=list)
     restored: list[str] = field(default_factory=list)
+    rows_written: int = 0
 
 
 def side_dir(root: str) -> str:
@@ -142,7 +146,8 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     result.restored = recover(fs, root, work)
 
     staging = f"{work}/staging/{run}"
-    staged_df = df.withColumn(SLUG_COLUMN, slug(key))
+    written = Observation(f"fanout-export-{run}")
+    staged_df = df.withColumn(SLUG_COLUMN, slug(key)).observe(written, F.count(F.lit(1)).alias("rows"))
     write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
               mode="errorifexists", max_records_per_file=max_records_per_file)
     try:
@@ -150,6 +155,8 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     except UnsafeSlugError:
         fs.delete_tree(staging)
         raise
+    if staged:
+        result.rows_written = int(written.get["rows"])
     if staged:
         fs.mkdirs(root)
     present = set(fs.list_dirs(root))
