@@ -17,11 +17,12 @@ HIVE_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def live_objects(listing: DataFrame) -> DataFrame:
-    """Each name at its highest generation, repeated listing rows dropped.
+    """Each name at its highest generation, one row per name.
 
-    The max-by aggregate keeps one row per name without a sort; a name with
-    many versions is combined map-side before the shuffle. Among rows of the
-    same generation the latest metadata version wins.
+    The max-by aggregate keeps one row per name without a sort, which also
+    drops repeated listing rows, so no separate de-duplication shuffle is
+    needed; a name with many versions is combined map-side before the
+    shuffle. Among rows of the same generation the latest metadata wins.
     """
     version = F.struct("generation", "metageneration", "updated")
     latest = (listing.groupBy("name")
@@ -69,9 +70,9 @@ def data_files(live: DataFrame) -> DataFrame:
 
 def listing_manifest(listing: DataFrame) -> DataFrame:
     """Live data files and bytes per (root, slug, State, City), with the latest update."""
-    files = data_files(live_objects(listing.dropDuplicates()))
+    files = data_files(live_objects(listing))
     return files.groupBy("root", "slug", "State", "City").agg(
-        F.count_distinct("name").alias("n_files"),
+        F.count(F.lit(1)).alias("n_files"),
         F.sum("size").cast("bigint").alias("n_bytes"),
         F.max("updated").alias("last_updated"))
 
@@ -85,7 +86,7 @@ def incomplete_exports(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
     leftovers and at least one data file. Roots are matched longest first, so
     a root nested in another is told apart.
     """
-    live = live_objects(listing.dropDuplicates())
+    live = live_objects(listing)
     ordered = sorted(roots, key=len, reverse=True)
     root_expr = None
     for r in ordered:
