@@ -1,6 +1,6 @@
-"""Building blocks for the DuckDB reference SQL of the restaurant jobs.
+"""Building blocks for the DuckDB statements that state what the restaurant jobs return.
 
-The reference statements live beside each job in :mod:`fanout.plans.jobs`;
+The statements live beside each job in :mod:`fanout.plans.jobs`;
 these helpers spell out the shared parts once: the built-in rules as a
 ``VALUES`` table, the mapped rows, and what a plain-CSV export reads back as.
 """

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB over the same tables."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -45,7 +45,7 @@ JOBS_WITH_SQL = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,statement", JOBS_WITH_SQL, ids=[n for n, _ in JOBS_WITH_SQL])
-def test_job_matches_reference_sql(spark, tables_root, folder, name, statement):
+def test_job_matches_duckdb_statement(spark, tables_root, folder, name, statement):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     columns, expected = duckdb_rows(tables_dir, statement)
