@@ -48,8 +48,8 @@ SELECTED_CITIES = ("Noida", "Agra", "Mumbai", "Bangalore")
 SINGLE_STATE = "Karnataka"
 # Export roots looked at by the incomplete-export report.
 EXPORT_ROOTS = ("restaurant_exports", "staging/restaurant_exports")
-# Range split of the source snapshot: res_id stride bounds and parallel reads.
-SNAPSHOT_SPLIT = RangeSplit("res_id", lower=0, upper=2_000_000, parts=8)
+# Parallel reads of the source snapshot; the res_id bounds come from the table.
+SNAPSHOT_PARTS = 8
 
 _PRELUDE = "WITH " + sql.builtin_rules_cte() + ", " + sql.mapped_cte()
 _NEXT_PRELUDE = _PRELUDE + ", " + sql.mapped_cte(RESTAURANTS_NEXT, "mapped_next")
@@ -384,8 +384,13 @@ SOURCE_SNAPSHOT_SQL = "SELECT * FROM restaurants"
 
 
 def source_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole restaurant source read as parallel res_id range splits, every row once."""
-    return read_split(lambda: table(spark, tables_dir, RESTAURANTS), SNAPSHOT_SPLIT)
+    """The whole restaurant source read as parallel res_id range splits, every row once.
+
+    The stride comes from the column's min and max; rows outside those
+    bounds or with a null id still land in the first or last split.
+    """
+    split = RangeSplit.spanning(table(spark, tables_dir, RESTAURANTS), "res_id", SNAPSHOT_PARTS)
+    return read_split(lambda: table(spark, tables_dir, RESTAURANTS), split)
 
 
 # --- bucket inventory ------------------------------------------------------

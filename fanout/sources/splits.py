@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,18 @@ class RangeSplit:
         if self.upper < self.lower:
             raise ValueError("upper bound is below lower bound")
 
+    @classmethod
+    def spanning(cls, df: DataFrame, column: str, parts: int) -> "RangeSplit":
+        """Bounds taken from the column's min and max: one aggregate over one column.
+
+        On JDBC this is a single ``SELECT min, max`` in the database. An empty
+        or all-null column gives a one-part split.
+        """
+        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+        if row is None or row["lo"] is None:
+            return cls(column, 0, 0, 1)
+        return cls(column, int(row["lo"]), int(row["hi"]) + 1, parts)
+
     def boundaries(self) -> list[int]:
         """Inner cut points; at most ``upper - lower`` splits are made, as Spark does."""
         parts = min(self.parts, max(1, self.upper - self.lower))

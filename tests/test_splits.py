@@ -29,3 +29,13 @@ def test_filters_reach_the_parquet_scan(spark, tables_root):
     df = read_split(lambda: table(spark, f"{tables_root}/sf0.001", "restaurants"), RangeSplit("res_id", 0, 100, 2))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [LessThan(res_id,50)]" in plan or "LessThan(res_id,50)" in plan
+
+
+def test_spanning_split_follows_the_data(spark):
+    df = spark.createDataFrame([(None,), (100,), (180,), (260,)], "res_id bigint")
+    split = RangeSplit.spanning(df, "res_id", 4)
+    assert (split.lower, split.upper, split.parts) == (100, 261, 4)
+    assert len(split.predicates()) == 4
+    assert sorted(read_split(lambda: df, split).collect(), key=str) == sorted(df.collect(), key=str)
+    empty = spark.createDataFrame([(None,)], "res_id bigint")
+    assert RangeSplit.spanning(empty, "res_id", 4).predicates() == ["1 = 1"]
