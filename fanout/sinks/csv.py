@@ -49,16 +49,21 @@ def dialect(name_or_dialect: str | CsvDialect) -> CsvDialect:
 
 def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain",
               partition_by: tuple[str, ...] | list[str] = (), mode: str = "overwrite",
-              max_records_per_file: int | None = None) -> None:
+              max_records_per_file: int | None = None, rebalance_partitions: int | None = None) -> None:
     """Write ``df`` as CSV at ``path``, replacing what was there by default.
 
     With ``partition_by`` the rows go into nested ``column=value`` directories
     and those columns leave the files. The rows are rebalanced on the partition
     columns first, so each directory gets few files, while AQE splits a hot
-    directory over several tasks instead of one.
+    directory over several tasks instead of one. ``rebalance_partitions`` fixes
+    the width of that shuffle; by default it is ``spark.sql.shuffle.partitions``.
     """
     d = dialect(dialect_name)
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    if partition_by:
+        hint_args = ([rebalance_partitions] if rebalance_partitions else []) + list(partition_by)
+        writer_df = df.hint("rebalance", *hint_args)
+    else:
+        writer_df = df
     writer = writer_df.write.mode(mode).options(**d.write_options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

@@ -119,7 +119,7 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
                   dialect: str | CsvDialect = "plain", work_dir: str | None = None,
                   max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
                   on_published: Callable[[str], None] | None = None,
-                  publish_threads: int = 8) -> ExportResult:
+                  publish_threads: int = 8, rebalance_partitions: int | None = None) -> ExportResult:
     """Export ``df`` to ``ROOT/<slug of key>/`` partitioned by ``partition_by``, in one pass.
 
     ``key`` must be the first partition column. Rows are never deduplicated,
@@ -149,7 +149,8 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     written = Observation(f"fanout-export-{run}")
     staged_df = df.withColumn(SLUG_COLUMN, slug(key)).observe(written, F.count(F.lit(1)).alias("rows"))
     write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
-              mode="errorifexists", max_records_per_file=max_records_per_file)
+              mode="errorifexists", max_records_per_file=max_records_per_file,
+              rebalance_partitions=rebalance_partitions)
     try:
         staged = check_staged(fs, staging, key)
     except UnsafeSlugError:

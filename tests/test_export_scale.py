@@ -32,3 +32,11 @@ def test_files_are_capped_by_record_count(spark, scratch):
     result = export_by_key(_skewed(spark, 30_000), f"{scratch}/root", "g", ["g", "h"], max_records_per_file=2_000)
     assert result.rows_written == 30_000
     assert len(glob.glob(f"{scratch}/root/g/g=G/h=Hot/part-*.csv")) >= 5
+
+
+def test_rebalance_width_can_be_fixed(spark, scratch):
+    df = _skewed(spark, 3_000).hint("rebalance", 3, "g", "h")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    result = export_by_key(_skewed(spark, 3_000), f"{scratch}/root", "g", ["g", "h"], rebalance_partitions=3)
+    assert result.rows_written == 3_000
