@@ -75,7 +75,7 @@ def recover(fs: Fs, root: str, work: str) -> list[str]:
     One glob lists every retired copy; run folders sort by time.
     """
     present = set(fs.list_dirs(root))
-    newest: dict[str, str] = {}
+    newest: dict[str, tuple[str, str]] = {}
     for path in fs.glob_dirs(f"{work}/retired/*/*"):
         run, name = path.rstrip("/").split("/")[-2:]
         if name not in present and newest.get(name, ("", ""))[0] < run:
@@ -128,6 +128,7 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     deletes nothing. ``on_published`` is called with each slug once it is live.
     Slugs are published by ``publish_threads`` driver threads, since on object
     stores a rename copies; an error stops further publishing and is raised.
+    Run one export at a time per ROOT.
     """
     partition_by = list(partition_by)
     if not partition_by or partition_by[0] != key:
@@ -158,7 +159,6 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
         raise
     if staged:
         result.rows_written = int(written.get["rows"])
-    if staged:
         fs.mkdirs(root)
     present = set(fs.list_dirs(root))
     retired = f"{work}/retired/{run}"
