@@ -1,5 +1,5 @@
 """Profiles that guide rules and guard exports: unmapped values, near misses,
-unsafe slugs and plain-CSV losses."""
+unsafe slugs, plain-CSV losses and repeated rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fanout.functions.fingerprint import row_hashes
 from fanout.functions.rules import RuleSet, first_match
 from fanout.functions.slug import slug, slug_problem
 from fanout.functions.text import fold_case_and_space, has_edge_control
@@ -101,3 +102,22 @@ def csv_losses(df: DataFrame, file_columns: Sequence[str], directory_columns: Se
                  F.col(f"_{i}").cast("bigint").alias("n_rows"))
         for i, (name, kind, _) in enumerate(checks)]))
     return counts.select(stacked.alias("_r")).select("_r.*").filter(F.col("n_rows") > 0)
+
+
+def repeated_rows(df: DataFrame, key: str, id_column: str, columns: Sequence[str]) -> DataFrame:
+    """Per key: rows, distinct rows, rows repeating another exactly, and ids with several versions.
+
+    Rows are compared on ``columns`` (null equal to null) through 128-bit
+    fingerprints, so the shuffles carry hashes and counts, not rows. An id
+    has versions when it appears with more than one distinct row under the
+    same key; null ids are not counted.
+    """
+    h1, h2 = row_hashes(columns)
+    per_row = (df.select(F.col(key), F.col(id_column).alias("_id"), h1.alias("_h1"), h2.alias("_h2"))
+               .groupBy(key, "_id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
+    per_id = per_row.groupBy(key, "_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    return per_id.groupBy(key).agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.sum("_versions").cast("bigint").alias("n_distinct_rows"),
+        (F.sum("_rows") - F.sum("_versions")).cast("bigint").alias("n_repeated_rows"),
+        F.count_if(F.col("_id").isNotNull() & (F.col("_versions") > 1)).cast("bigint").alias("n_ids_with_versions"))

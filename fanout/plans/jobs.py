@@ -19,7 +19,8 @@ from fanout.functions.text import partition_readback, plain_csv_readback
 from fanout.operators.conform import conform, count_by, derive, distinct_keys, keep_equal, keep_in
 from fanout.operators.lookup import map_by_table, rule_hits as rule_hits_of, rule_lookup as rule_lookup_of
 from fanout.operators.lookup import rule_shadowing as rule_shadowing_of
-from fanout.operators.profile import csv_losses, near_misses, slug_guard as slug_guard_of, unmapped_values
+from fanout.operators.profile import csv_losses, near_misses, repeated_rows, unmapped_values
+from fanout.operators.profile import slug_guard as slug_guard_of
 from fanout.operators.reconcile import change_summary, reconcile, rerun_scope as rerun_scope_of
 from fanout.plans import sql
 from fanout.plans.restaurants import (EXPORT_COLUMNS, EXPORT_SCHEMA, FILE_COLUMNS, KEY, PARTITION_BY,
@@ -220,6 +221,7 @@ def rerun_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _ROW = ", ".join(EXPORT_COLUMNS)
+_ROW_NO_STATE = ", ".join(c for c in EXPORT_COLUMNS if c not in ("State", "Restaurant_ID"))
 RERUN_CHANGE_SUMMARY_SQL = (
     f"{_NEXT_PRELUDE}, "
     f"b AS (SELECT {sql.slug_sql('State')} AS slug, {_ROW}, count(*) AS n FROM mapped GROUP BY ALL), "
@@ -338,6 +340,22 @@ def distinct_states(spark: SparkSession, tables_dir: str) -> DataFrame:
         KEY, slug(KEY).alias("slug"), "n_rows")
 
 
+DUPLICATE_LISTINGS_SQL = (
+    f"{_PRELUDE}, r AS (SELECT State, Restaurant_ID, {_ROW_NO_STATE}, count(*) AS n FROM mapped GROUP BY ALL), "
+    "i AS (SELECT State, Restaurant_ID, sum(n) AS rows, count(*) AS versions FROM r GROUP BY ALL) "
+    "SELECT State, sum(rows) AS n_rows, sum(versions) AS n_distinct_rows, sum(rows) - sum(versions) AS n_repeated_rows, "
+    "count(*) FILTER (WHERE Restaurant_ID IS NOT NULL AND versions > 1) AS n_ids_with_versions FROM i GROUP BY State")
+
+
+def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: exported rows repeating another exactly, and ids exported with several rows.
+
+    The export keeps every row as the source holds it; this shows what that
+    means per state before anyone decides to de-duplicate upstream.
+    """
+    return repeated_rows(_mapped(spark, tables_dir), KEY, "Restaurant_ID", list(EXPORT_COLUMNS))
+
+
 # --- filters, projections and sinks ---------------------------------------
 
 RESTAURANTS_IN_CITIES_SQL = "SELECT * FROM restaurants WHERE city IN (" + ", ".join(

@@ -24,6 +24,7 @@ JOBS_WITH_SQL = [
     ("city_near_misses", jobs.CITY_NEAR_MISSES_SQL),
     ("slug_guard", jobs.SLUG_GUARD_SQL),
     ("distinct_states", jobs.DISTINCT_STATES_SQL),
+    ("duplicate_listings", jobs.DUPLICATE_LISTINGS_SQL),
     ("restaurants_in_cities", jobs.RESTAURANTS_IN_CITIES_SQL),
     ("plain_csv_overwrite", jobs.PLAIN_CSV_OVERWRITE_SQL),
     ("plain_csv_losses", jobs.PLAIN_CSV_LOSSES_SQL),

@@ -70,3 +70,13 @@ def test_rule_diagnostics(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), ("q",), (None,)], "city string")
     hits = {r.priority: r.hits for r in rule_hits(df, "city", rules).collect()}
     assert hits == {10: 2, 20: 1, 30: 0, 40: 0, 50: 0, 60: 0, None: 2}
+
+
+def test_repeated_rows(spark):
+    from fanout.operators.profile import repeated_rows
+    rows = [("K", 1, "a"), ("K", 1, "a"), ("K", 1, "b"), ("K", 2, None), ("K", 2, None), ("K", None, "x"),
+            ("K", None, "y"), ("T", 3, "c")]
+    df = spark.createDataFrame(rows, "s string, id int, v string")
+    got = {r.s: tuple(r)[1:] for r in repeated_rows(df, "s", "id", ["id", "v"]).collect()}
+    # K: 7 rows, 5 distinct, 2 repeats; id 1 has two versions, null ids are not counted.
+    assert got == {"K": (7, 5, 2, 1), "T": (1, 1, 0, 0)}
