@@ -77,3 +77,22 @@ def change_summary(before: DataFrame, after: DataFrame, key: str, columns: Seque
     return per_key.select(F.col(key), rows_before.alias("rows_before"), rows_after.alias("rows_after"),
                           rows_kept.alias("rows_kept"), (rows_before - rows_kept).alias("rows_removed"),
                           (rows_after - rows_kept).alias("rows_added"))
+
+
+def split_after_rerun(before: DataFrame, after: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Ids that a keyed rerun leaves under both a kept key (old rows) and a replaced key (new rows).
+
+    Keys present in ``after`` are replaced; old rows of other keys stay. An id
+    whose old row sits in a kept key and whose new row sits in a replaced key
+    is then listed twice. The per-id key lists are bounded by the number of
+    keys; null ids are skipped.
+    """
+    replaced = checked_broadcast(after.select(key).distinct())
+    kept_rows = before.join(replaced, on=key, how="left_anti")
+
+    def keys_per_id(df: DataFrame, name: str) -> DataFrame:
+        return (df.filter(F.col(id_column).isNotNull())
+                .groupBy(id_column)
+                .agg(F.array_join(F.sort_array(F.collect_set(key)), ",").alias(name)))
+
+    return keys_per_id(kept_rows, f"kept_{key}s").join(keys_per_id(after, f"replaced_{key}s"), on=id_column)

@@ -21,7 +21,8 @@ from fanout.operators.lookup import map_by_table, rule_hits as rule_hits_of, rul
 from fanout.operators.lookup import rule_shadowing as rule_shadowing_of
 from fanout.operators.profile import csv_losses, near_misses, repeated_rows, unmapped_values
 from fanout.operators.profile import slug_guard as slug_guard_of
-from fanout.operators.reconcile import change_summary, reconcile, rerun_scope as rerun_scope_of
+from fanout.operators.reconcile import change_summary, reconcile, split_after_rerun
+from fanout.operators.reconcile import rerun_scope as rerun_scope_of
 from fanout.plans import sql
 from fanout.plans.restaurants import (EXPORT_COLUMNS, EXPORT_SCHEMA, FILE_COLUMNS, KEY, PARTITION_BY,
                                       RESTAURANT_COLUMNS, classify, read_restaurant_export,
@@ -241,6 +242,23 @@ def rerun_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_summary(before, after, "slug", list(EXPORT_COLUMNS))
 
 
+_SLUG_STATE = sql.slug_sql("State")
+RERUN_SPLIT_RESTAURANTS_SQL = (
+    f"{_NEXT_PRELUDE}, n AS (SELECT DISTINCT {_SLUG_STATE} AS slug FROM mapped_next), "
+    f"k AS (SELECT Restaurant_ID, string_agg(DISTINCT {_SLUG_STATE}, ',' ORDER BY {_SLUG_STATE}) AS kept_slugs "
+    f"FROM mapped WHERE Restaurant_ID IS NOT NULL AND {_SLUG_STATE} NOT IN (SELECT slug FROM n) GROUP BY 1), "
+    f"r AS (SELECT Restaurant_ID, string_agg(DISTINCT {_SLUG_STATE}, ',' ORDER BY {_SLUG_STATE}) AS replaced_slugs "
+    "FROM mapped_next WHERE Restaurant_ID IS NOT NULL GROUP BY 1) "
+    "SELECT k.Restaurant_ID, kept_slugs, replaced_slugs FROM k JOIN r ON k.Restaurant_ID = r.Restaurant_ID")
+
+
+def rerun_split_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants a rerun leaves listed twice: old row in a kept slug, new row in a replaced one."""
+    before = _mapped(spark, tables_dir).select("Restaurant_ID", slug(KEY).alias("slug"))
+    after = _mapped(spark, tables_dir, RESTAURANTS_NEXT).select("Restaurant_ID", slug(KEY).alias("slug"))
+    return split_after_rerun(before, after, "slug", "Restaurant_ID")
+
+
 # --- rules -----------------------------------------------------------------
 
 VALUE_MAP_LOOKUP_SQL = f"{_CUSTOM_PRELUDE} SELECT Restaurant_ID, City, State FROM mapped"

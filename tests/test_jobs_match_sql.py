@@ -16,6 +16,7 @@ JOBS_WITH_SQL = [
     ("verified_export", jobs.VERIFIED_EXPORT_SQL),
     ("rerun_scope", jobs.RERUN_SCOPE_SQL),
     ("rerun_change_summary", jobs.RERUN_CHANGE_SUMMARY_SQL),
+    ("rerun_split_restaurants", jobs.RERUN_SPLIT_RESTAURANTS_SQL),
     ("value_map_lookup", jobs.VALUE_MAP_LOOKUP_SQL),
     ("rule_lookup", jobs.RULE_LOOKUP_SQL),
     ("rule_shadowing", jobs.RULE_SHADOWING_SQL),

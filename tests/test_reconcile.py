@@ -70,3 +70,12 @@ def test_change_summary_brute_force(spark):
     got = {r.k: tuple(r)[1:] for r in change_summary(before, after, "k", ["k", "v"]).collect()}
     # s: kept one (1); removed (1, 2); added (3, 3). t: untouched. u: kept one null row, added one.
     assert got == {"s": (3, 3, 1, 2, 2), "t": (1, 1, 1, 0, 0), "u": (1, 2, 1, 0, 1)}
+
+
+def test_split_after_rerun(spark):
+    from fanout.operators.reconcile import split_after_rerun
+    before = spark.createDataFrame([(1, "a"), (1, "k"), (2, "k"), (3, "a"), (None, "k")], "id int, slug string")
+    after = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (None, "a")], "id int, slug string")
+    # Slug a and b are replaced, k is kept: ids 1 and 2 keep an old row in k and get new rows.
+    got = {r.id: (r.kept_slugs, r.replaced_slugs) for r in split_after_rerun(before, after, "slug", "id").collect()}
+    assert got == {1: ("k", "a"), 2: ("k", "a,b")}
