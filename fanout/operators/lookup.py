@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanout.functions.literals import literal_table
 from fanout.functions.rules import DEFAULT_LABEL, RuleSet, rule_rows
 from fanout.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
@@ -13,7 +14,7 @@ RULES_SCHEMA = "priority int, city string, state string"
 
 def rules_frame(spark: SparkSession, rules: RuleSet, step: int = 1) -> DataFrame:
     """A code-form rule set as a ``(priority, city, state)`` table, one row per city."""
-    return spark.createDataFrame(rule_rows(rules, step), RULES_SCHEMA)
+    return literal_table(spark, rule_rows(rules, step), RULES_SCHEMA)
 
 
 def rule_lookup(rules: DataFrame, key: str = "city", label: str = "state",

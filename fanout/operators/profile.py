@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fanout.functions.fingerprint import row_hashes
+from fanout.functions.literals import literal_table
 from fanout.functions.rules import RuleSet, first_match
 from fanout.functions.slug import slug, slug_problem
 from fanout.functions.text import fold_case_and_space, has_edge_control
@@ -49,7 +50,7 @@ def near_misses(df: DataFrame, column: str, rules: RuleSet) -> DataFrame:
     decided = first_match(rules)
     order = {value: i for i, value in enumerate(decided)}
     rows = [(value, label, order[value]) for value, label in decided.items()]
-    rule_values = (spark.createDataFrame(rows, "rule_city string, state string, _order int")
+    rule_values = (literal_table(spark, rows, "rule_city string, state string, _order int")
                    .withColumn("_folded", fold_case_and_space("rule_city")))
     best = (rule_values.groupBy("_folded")
             .agg(F.min_by(F.struct("rule_city", "state"), "_order").alias("_r")))
@@ -95,7 +96,7 @@ def csv_losses(df: DataFrame, file_columns: Sequence[str], directory_columns: Se
         if types.get(name) == "string":
             checks.append((name, "empty", F.col(name) == F.lit("")))
     if not checks:
-        return df.sparkSession.createDataFrame([], "column string, kind string, n_rows bigint")
+        return literal_table(df.sparkSession, [], "column string, kind string, n_rows bigint")
     counts = df.agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, _, cond) in enumerate(checks)])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).cast(StringType()).alias("column"), F.lit(kind).alias("kind"),

@@ -139,8 +139,7 @@ def regional_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the restaurant files into per-slug datasets by appending; return them read back."""
     work = fresh_dir(spark, "regional_export_stream")
     source = f"{tables_dir.rstrip('/')}/{RESTAURANTS}.parquet"
-    fs = Fs(spark, source)
-    is_dir = fs.fs.getFileStatus(fs.path(source)).isDirectory()
+    is_dir = Fs(spark, source).is_dir(source)
     schema = table(spark, tables_dir, RESTAURANTS).schema
     query = start_export_stream(
         spark, source if is_dir else tables_dir.rstrip("/"), schema, f"{work}/root", f"{work}/checkpoint",

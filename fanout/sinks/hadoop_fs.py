@@ -27,6 +27,9 @@ class Fs:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self.fs.getFileStatus(self.path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         if not self.fs.mkdirs(self.path(p)):
             raise OSError(f"could not create {p}")

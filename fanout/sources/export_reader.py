@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fanout.functions.literals import literal_table
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
 from fanout.sinks.hadoop_fs import Fs
 
@@ -46,7 +47,7 @@ def scan_export(spark: SparkSession, root: str, schema: StructType | str,
         wanted = set(slugs)
         names = [n for n in names if n in wanted]
     if not names:
-        return spark.createDataFrame([], st)
+        return literal_table(spark, [], st)
     root = root.rstrip("/")
     d = resolve_dialect(dialect)
     return (spark.read.schema(st).options(**d.read_options)
@@ -71,7 +72,7 @@ def manifest(spark: SparkSession, root: str, schema: StructType | str,
     st = _schema(spark, schema)
     if not slug_dirs(spark, root):
         keys = ", ".join(f"`{c}` {st[c].dataType.simpleString()}" for c in partition_by)
-        return spark.createDataFrame([], f"{keys}, n_rows bigint, n_files bigint, n_bytes bigint")
+        return literal_table(spark, [], f"{keys}, n_rows bigint, n_files bigint, n_bytes bigint")
     scan = scan_export(spark, root, st, dialect)
     per_file = (scan.select(*partition_by, F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.file_size").alias("_size"))
