@@ -112,22 +112,26 @@ REGIONAL_EXPORT_RESTART_SQL = REGIONAL_EXPORT_RERUN_SQL
 
 
 def regional_export_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun that is stopped after publishing its first slug, then run again to the end.
+    """A rerun stopped twice, then run to the end.
 
-    While stopped, each slug holds its whole old or whole new rows; the run
-    after the stop finishes the job and the root equals an uninterrupted rerun.
+    The first attempt stops once its write has finished, before anything is
+    published; the second stops after publishing its first slug. While
+    stopped, each slug holds its whole old or whole new rows and the staged
+    leftovers sit outside ROOT. The last attempt finishes the job, and the root
+    equals that of an uninterrupted rerun.
     """
     root = fresh_dir(spark, "regional_export_restart")
     run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
     later = table(spark, tables_dir, RESTAURANTS_NEXT)
 
-    def stop(slug_name: str) -> None:
-        raise ExportStopped(f"stopped after publishing {slug_name}")
+    def stop(where: str) -> None:
+        raise ExportStopped(f"stopped at {where}")
 
-    try:
-        run_export(later, BUILTIN_STATE_RULES, root, on_published=stop)
-    except ExportStopped:
-        pass
+    for stops in ({"on_staged": stop}, {"on_published": stop, "publish_threads": 1}):
+        try:
+            run_export(later, BUILTIN_STATE_RULES, root, **stops)
+        except ExportStopped:
+            pass
     run_export(later, BUILTIN_STATE_RULES, root)
     return read_restaurant_export(spark, root)
 

@@ -119,13 +119,16 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
                   dialect: str | CsvDialect = "plain", work_dir: str | None = None,
                   max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
                   on_published: Callable[[str], None] | None = None,
-                  publish_threads: int = 8, rebalance_partitions: int | None = None) -> ExportResult:
+                  publish_threads: int = 8, rebalance_partitions: int | None = None,
+                  on_staged: Callable[[str], None] | None = None) -> ExportResult:
     """Export ``df`` to ``ROOT/<slug of key>/`` partitioned by ``partition_by``, in one pass.
 
     ``key`` must be the first partition column. Rows are never deduplicated,
     validated or sorted. Null, empty, hidden, path-escaping and colliding slugs
     stop the run before anything is published. An empty input writes and
-    deletes nothing. ``on_published`` is called with each slug once it is live.
+    deletes nothing. ``on_staged`` is called with the staging folder once the
+    write has finished and before anything is checked or published;
+    ``on_published`` is called with each slug once it is live.
     Slugs are published by ``publish_threads`` driver threads, since on object
     stores a rename copies; an error stops further publishing and is raised.
     Run one export at a time per ROOT.
@@ -152,6 +155,8 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
               mode="errorifexists", max_records_per_file=max_records_per_file,
               rebalance_partitions=rebalance_partitions)
+    if on_staged is not None:
+        on_staged(staging)
     try:
         staged = check_staged(fs, staging, key)
     except UnsafeSlugError:

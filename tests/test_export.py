@@ -140,3 +140,18 @@ def test_staging_and_retired_folders_sit_outside_the_root(spark, scratch):
     _export(spark, root, FIRST)
     assert sorted(os.listdir(scratch)) == [".root.fanout", "root"]
     assert os.listdir(f"{scratch}/.root.fanout/retired")
+
+
+def test_stop_after_writing_publishes_nothing(spark, scratch):
+    root = f"{scratch}/root"
+    _export(spark, root, FIRST)
+
+    def stop(staging):
+        raise Stop(staging)
+
+    with pytest.raises(Stop):
+        _export(spark, root, [(8, "A", "a3")], on_staged=stop)
+    assert _content(spark, root) == sorted(FIRST)
+    assert sorted(os.listdir(root)) == ["a", "b"]
+    _export(spark, root, [(8, "A", "a3")])
+    assert _content(spark, root) == [(3, "B", "b1"), (8, "A", "a3")]
