@@ -16,7 +16,10 @@ def map_values(column: str | Column, rules: RuleSet = BUILTIN_STATE_RULES,
     get ``default``. The rules are resolved on the driver (they are code-sized
     literals) into disjoint value sets, one ``isin`` branch per label, so the
     result equals the ordered ``when`` chain while Catalyst can turn each large
-    list into a hash-set lookup. The expression stays JVM-side and codegen'd.
+    list into a hash-set lookup. One membership test over all listed values
+    guards the branches, so an unlisted value costs a single hash lookup
+    instead of a comparison with every literal. The expression stays JVM-side
+    and codegen'd.
     """
     validate(rules)
     c = F.col(column) if isinstance(column, str) else column
@@ -29,7 +32,8 @@ def map_values(column: str | Column, rules: RuleSet = BUILTIN_STATE_RULES,
     for label, values in by_label.items():
         cond = c.isin(values)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
+    listed = [value for values in by_label.values() for value in values]
+    return F.when(c.isin(listed), expr.otherwise(F.lit(default))).otherwise(F.lit(default))
 
 
 def map_values_ordered(column: str | Column, rules: RuleSet = BUILTIN_STATE_RULES,
