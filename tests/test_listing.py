@@ -3,6 +3,9 @@
 import datetime
 from urllib.parse import unquote
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fanout.sources.listing import incomplete_exports, listing_manifest
 
 SCHEMA = ("name string, bucket string, size bigint, generation bigint, metageneration bigint, "
@@ -80,3 +83,71 @@ def test_listing_manifest_brute_force_on_inventory(spark, tables_root):
     got = {(r.root, r.slug, r.State, r.City): (r.n_files, r.n_bytes, r.last_updated)
            for r in listing_manifest(listing).collect()}
     assert got == expected
+
+
+def _live(rows):
+    live = {}
+    for r in set(rows):
+        key = (r[3], r[4], r[9])
+        if r[0] not in live or key > live[r[0]][0]:
+            live[r[0]] = (key, r)
+    return {name: r for name, (_, r) in live.items()}
+
+
+def _brute_incomplete(rows, roots):
+    out = {}
+    for name in _live(rows):
+        root = next((r for r in sorted(roots, key=len, reverse=True) if name.startswith(r + "/")), None)
+        if root is None:
+            continue
+        rest_all = name[len(root) + 1:]
+        if "/" not in rest_all:
+            continue
+        slug, rest = rest_all.split("/", 1)
+        if not slug:
+            continue
+        n_data, success, n_tmp = out.get((root, slug), (0, False, 0))
+        parts = rest.split("/")
+        is_data = (len(parts) == 3 and parts[0].startswith("State=") and parts[1].startswith("City=")
+                   and parts[2] != "" and parts[2][0] not in "_.")
+        out[(root, slug)] = (n_data + is_data, success or rest == "_SUCCESS", n_tmp + rest.startswith("_temporary/"))
+    return {k: (d, s, t, s and t == 0 and d > 0) for k, (d, s, t) in out.items()}
+
+
+def test_incomplete_exports_brute_force_on_inventory(spark, tables_root):
+    from fanout.sources.tables import table
+    listing = table(spark, f"{tables_root}/odd", "object_listing")
+    roots = ["restaurant_exports", "staging/restaurant_exports"]
+    got = {(r.root, r.slug): tuple(r)[2:] for r in incomplete_exports(listing, roots).collect()}
+    assert got == _brute_incomplete([tuple(r) for r in listing.collect()], roots)
+
+
+segments = st.sampled_from(["exp", "staging", "karnataka", "_temporary", "0", "State=Goa", "State=A%2FB",
+                            "City=__HIVE_DEFAULT_PARTITION__", "City=X%3DY", "City=Goa", "part-1.csv",
+                            ".part-1.csv.crc", "_SUCCESS", ""])
+names = st.lists(segments, min_size=1, max_size=7).map("/".join)
+
+
+@settings(max_examples=10, deadline=None)
+@given(picked=st.lists(st.tuples(names, st.integers(1, 3), st.integers(1, 2)), max_size=25))
+def test_inventory_jobs_agree_with_brute_force_on_generated_names(spark, picked):
+    rows = [_row(n, size=g * 10 + m, generation=g, meta=m, day=g) for n, g, m in picked]
+    df = spark.createDataFrame(rows, SCHEMA) if rows else spark.createDataFrame([], SCHEMA)
+    roots = ["exp", "staging/exp"]
+    got = {(r.root, r.slug): tuple(r)[2:] for r in incomplete_exports(df, roots).collect()}
+    assert got == _brute_incomplete(rows, roots)
+    expected = {}
+    for name, r in _live(rows).items():
+        parts = name.split("/")
+        if len(parts) < 5 or any(p.startswith("_") for p in parts):
+            continue
+        root, slug, s, c, f = "/".join(parts[:-4]), parts[-4], parts[-3], parts[-2], parts[-1]
+        if not root or not s.startswith("State=") or not c.startswith("City=") or not f or f[0] in "_.":
+            continue
+        dec = [None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for v in (s[6:], c[5:])]
+        k = (root, slug, dec[0], dec[1])
+        n, b, u = expected.get(k, (0, 0, None))
+        expected[k] = (n + 1, b + r[2], max(u, r[9]) if u else r[9])
+    got = {(r.root, r.slug, r.State, r.City): (r.n_files, r.n_bytes, r.last_updated)
+           for r in listing_manifest(df).collect()}
+    assert got == expected
