@@ -15,7 +15,9 @@ class Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # The session's Hadoop settings, as Spark's own writers see them (runtime
+        # options such as store credentials included).
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self.fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
 
     def path(self, p: str):
