@@ -17,14 +17,14 @@ from fanout.plans.restaurants import classify, read_restaurant_export, run_expor
 from fanout.sinks.csv import PLAIN, STRICT, write_csv
 from fanout.sinks.export import ExportResult, UnsafeSlugError, export_by_key
 from fanout.sources.export_reader import manifest, read_csv, read_export
-from fanout.sources.jdbc import read_table
+from fanout.sources.jdbc import jdbc_bounds, read_table
 from fanout.sources.listing import incomplete_exports, listing_manifest, live_objects
 from fanout.sources.splits import RangeSplit, read_split
 from fanout.streaming.export_stream import AppendBatchSink, start_export_stream
 
 __all__ = [
     "BUILTIN_STATE_RULES", "DEFAULT_LABEL", "PLAIN", "STRICT", "AppendBatchSink", "ExportResult", "RangeSplit",
-    "UnsafeSlugError", "change_summary", "classify", "conform", "csv_losses", "derive", "distinct_keys",
+    "UnsafeSlugError", "change_summary", "jdbc_bounds", "classify", "conform", "csv_losses", "derive", "distinct_keys",
     "export_by_key", "incomplete_exports", "keep_equal", "keep_in", "listing_manifest", "live_objects",
     "manifest", "map_by_table", "map_values", "near_misses", "read_csv", "read_export",
     "read_restaurant_export", "read_split", "read_table", "reconcile", "repeated_rows", "rerun_scope",

@@ -25,3 +25,17 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
     if split is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, predicates=split.predicates(), properties=props)
+
+
+def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str],
+                parts: int) -> RangeSplit:
+    """A range split whose bounds the database computes: one ``min``/``max`` query.
+
+    The aggregate runs inside the database as a subquery, so only one row
+    crosses the connection; an empty or all-null column gives one split.
+    """
+    bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) fanout_bounds"
+    row = spark.read.jdbc(url, bounds, properties=dict(properties)).first()
+    if row is None or row["lo"] is None:
+        return RangeSplit(column, 0, 0, 1)
+    return RangeSplit(column, int(row["lo"]), int(row["hi"]) + 1, parts)

@@ -1,21 +1,30 @@
 """The JDBC reader hands one predicate per split to Spark's JDBC source."""
 
-from fanout.sources.jdbc import read_table
+from fanout.sources.jdbc import jdbc_bounds, read_table
 from fanout.sources.splits import RangeSplit
 
 
+class Frame:
+    def __init__(self, row):
+        self.row = row
+
+    def first(self):
+        return self.row
+
+
 class RecordingReader:
-    def __init__(self):
+    def __init__(self, row=None):
         self.calls = []
+        self.row = row
 
     def jdbc(self, url, table, predicates=None, properties=None):
         self.calls.append((url, table, predicates, properties))
-        return "frame"
+        return "frame" if self.row is None else Frame(self.row)
 
 
 class StubSession:
-    def __init__(self):
-        self.read = RecordingReader()
+    def __init__(self, row=None):
+        self.read = RecordingReader(row)
 
 
 def test_split_read_passes_predicates_and_keeps_caller_properties():
@@ -36,3 +45,13 @@ def test_unsplit_read_is_one_task():
     read_table(session, "jdbc:example://db/shop", "restaurants", {"fetchsize": "500"})
     assert session.read.calls[0][2] is None
     assert session.read.calls[0][3] == {"fetchsize": "500"}
+
+
+def test_bounds_are_computed_in_the_database():
+    session = StubSession(row={"lo": 18_000_000, "hi": 18_069_999})
+    split = jdbc_bounds(session, "jdbc:example://db/shop", "restaurants", "res_id", {}, 8)
+    assert (split.lower, split.upper, split.parts) == (18_000_000, 18_070_000, 8)
+    query = session.read.calls[0][1]
+    assert query.startswith("(SELECT MIN(res_id) AS lo, MAX(res_id) AS hi FROM restaurants)")
+    empty = jdbc_bounds(StubSession(row={"lo": None, "hi": None}), "u", "t", "c", {}, 8)
+    assert empty.predicates() == ["1 = 1"]
