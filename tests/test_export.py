@@ -155,3 +155,15 @@ def test_stop_after_writing_publishes_nothing(spark, scratch):
     assert sorted(os.listdir(root)) == ["a", "b"]
     _export(spark, root, [(8, "A", "a3")])
     assert _content(spark, root) == [(3, "B", "b1"), (8, "A", "a3")]
+
+
+def test_strict_export_has_a_header_in_every_file(spark, scratch):
+    import glob
+    root = f"{scratch}/root"
+    rows = [(i, "A" if i % 2 else "B", f"h{i % 3}") for i in range(30)]
+    _export(spark, root, rows, dialect="strict", max_records_per_file=4)
+    files = glob.glob(f"{root}/*/g=*/h=*/part-*.csv")
+    assert len(files) > 6
+    assert all(open(f, encoding="utf-8").readline() == "i\n" for f in files)
+    back = sorted(tuple(r) for r in read_export(spark, root, SCHEMA, "strict").collect())
+    assert back == sorted(rows)
