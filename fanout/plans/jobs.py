@@ -31,7 +31,7 @@ from fanout.session import fresh_dir
 from fanout.sinks.csv import write_csv
 from fanout.sinks.export import export_by_key
 from fanout.sinks.hadoop_fs import Fs
-from fanout.sources.export_reader import read_csv, scan_export
+from fanout.sources.export_reader import read_csv, read_export_with_slug
 from fanout.sources.listing import incomplete_exports as incomplete_exports_of
 from fanout.sources.listing import listing_manifest as listing_manifest_of
 from fanout.sources.splits import RangeSplit, read_split
@@ -553,9 +553,8 @@ def fanout_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export by state slug; return each row with the slug taken from its file's path."""
     root = fresh_dir(spark, "fanout_export")
     run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
-    scan = scan_export(spark, root, _export_struct())
-    path_slug = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -4)
-    return scan.select("Restaurant_ID", KEY, "City", path_slug.alias("slug"))
+    back = read_export_with_slug(spark, root, _export_struct(), PARTITION_BY)
+    return back.select("Restaurant_ID", KEY, "City", "slug")
 
 
 SCOPED_OVERWRITE_SQL = (

@@ -62,6 +62,22 @@ def read_export(spark: SparkSession, root: str, schema: StructType | str,
     return scan_export(spark, root, st, dialect, slugs).select(*[F.col(f"`{n}`") for n in st.fieldNames()])
 
 
+def read_export_with_slug(spark: SparkSession, root: str, schema: StructType | str,
+                          partition_by: Sequence[str], dialect: str | CsvDialect = "plain") -> DataFrame:
+    """An export read back with a ``slug`` column: the slug directory each row's file sits in.
+
+    The slug is the path segment above the ``partition_by`` directories of
+    the row's file, taken from ``_metadata.file_path`` in the same scan.
+    """
+    st = _schema(spark, schema)
+    columns = [F.col(f"`{n}`") for n in st.fieldNames()]
+    if not slug_dirs(spark, root):
+        return literal_table(spark, [], StructType(st.fields).add("slug", "string"))
+    path = F.split(F.col("_metadata.file_path"), "/")
+    return scan_export(spark, root, st, dialect).select(
+        *columns, F.element_at(path, -(len(partition_by) + 2)).alias("slug"))
+
+
 def manifest(spark: SparkSession, root: str, schema: StructType | str,
              partition_by: Sequence[str], dialect: str | CsvDialect = "plain") -> DataFrame:
     """Rows, data files and bytes per partition directory, as found in storage.
