@@ -17,17 +17,20 @@ HIVE_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def live_objects(listing: DataFrame) -> DataFrame:
-    """Each name at its highest generation, one row per name.
-
-    The max-by aggregate keeps one row per name without a sort, which also
-    drops repeated listing rows, so no separate de-duplication shuffle is
-    needed; a name with many versions is combined map-side before the
-    shuffle. Among rows of the same generation the latest metadata wins.
+    """Name, size and update time of each name's live version (its highest generation).
+
+    Versions are ordered by generation, then metadata version, folded into
+    one exact decimal key, so the per-name ``max_by`` aggregates keep
+    fixed-width buffers and run as a hash aggregate with map-side combining
+    (a struct-valued ``max_by`` would plan a sort aggregate). Repeated listing
+    rows are absorbed by the same aggregate; no separate de-duplication
+    shuffle is needed.
     """
-    version = F.struct("generation", "metageneration", "updated")
-    latest = (listing.groupBy("name")
-              .agg(F.max_by(F.struct(*[c for c in listing.columns if c != "name"]), version).alias("_v")))
-    return latest.select("name", "_v.*")
+    version = (F.col("generation").cast("decimal(38,0)") * F.lit(10**12).cast("decimal(38,0)")
+               + F.col("metageneration").cast("decimal(38,0)")).cast("decimal(38,0)")
+    return listing.groupBy("name").agg(
+        F.max_by("size", version).alias("size"),
+        F.max_by("updated", version).alias("updated"))
 
 
 def decode_partition_value(raw: Column) -> Column:
@@ -80,13 +83,14 @@ def listing_manifest(listing: DataFrame) -> DataFrame:
 def incomplete_exports(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
     """Slug directories under the given roots, with their completeness.
 
-    For each (root, slug) having at least one live name below it: data files
+    Only which names exist matters here, so the live set is the distinct
+    names. For each (root, slug) having at least one name below it: data files
     (``State=/City=/<file>``), whether ``_SUCCESS`` exists, and how many names
     sit under ``_temporary/``. Complete means marker present, no temporary
     leftovers and at least one data file. Roots are matched longest first, so
     a root nested in another is told apart.
     """
-    live = live_objects(listing)
+    live = listing.select("name").distinct()
     ordered = sorted(roots, key=len, reverse=True)
     root_expr = None
     for r in ordered:
