@@ -80,15 +80,6 @@ def rule_rows(rules: RuleSet, step: int = 1) -> list[tuple[int, str, str]]:
     return rows
 
 
-def labels(rules: RuleSet, default: str = DEFAULT_LABEL) -> list[str]:
-    """Distinct labels a rule set can produce, in first-appearance order, default last."""
-    seen: dict[str, None] = {}
-    for label, _ in rules:
-        seen.setdefault(label, None)
-    seen.setdefault(default, None)
-    return list(seen)
-
-
 def validate(rules: Iterable[tuple[str, Sequence[str]]]) -> None:
     """Reject rule sets that cannot be evaluated: null labels or non-list cities."""
     for label, values in rules:
