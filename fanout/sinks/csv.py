@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def dialect(name_or_dialect: str | CsvDialect) -> CsvDialect:
 
 def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain",
               partition_by: tuple[str, ...] | list[str] = (), mode: str = "overwrite",
-              max_records_per_file: int | None = None, rebalance_partitions: int | None = None) -> None:
+              max_records_per_file: int | None = None, rebalance_partitions: int | None = None,
+              observation: tuple[Observation, list[Column]] | None = None) -> None:
     """Write ``df`` as CSV at ``path``, replacing what was there by default.
 
     With ``partition_by`` the rows go into nested ``column=value`` directories
@@ -57,6 +58,9 @@ def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain"
     columns first, so each directory gets few files, while AQE splits a hot
     directory over several tasks instead of one. ``rebalance_partitions`` fixes
     the width of that shuffle; by default it is ``spark.sql.shuffle.partitions``.
+    ``observation`` attaches metrics to the rows as they are written: after
+    the shuffle, in the write's own tasks, so a re-run map stage never counts
+    rows twice.
     """
     d = dialect(dialect_name)
     if partition_by:
@@ -64,6 +68,8 @@ def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain"
         writer_df = df.hint("rebalance", *hint_args)
     else:
         writer_df = df
+    if observation is not None:
+        writer_df = writer_df.observe(observation[0], *observation[1])
     writer = writer_df.write.mode(mode).options(**d.write_options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

@@ -151,10 +151,11 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
 
     staging = f"{work}/staging/{run}"
     written = Observation(f"fanout-export-{run}")
-    staged_df = df.withColumn(SLUG_COLUMN, slug(key)).observe(written, F.count(F.lit(1)).alias("rows"))
+    staged_df = df.withColumn(SLUG_COLUMN, slug(key))
     write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
               mode="errorifexists", max_records_per_file=max_records_per_file,
-              rebalance_partitions=rebalance_partitions)
+              rebalance_partitions=rebalance_partitions,
+              observation=(written, [F.count(F.lit(1)).alias("rows")]))
     if on_staged is not None:
         on_staged(staging)
     try:

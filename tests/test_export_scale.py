@@ -40,3 +40,10 @@ def test_rebalance_width_can_be_fixed(spark, scratch):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan
     result = export_by_key(_skewed(spark, 3_000), f"{scratch}/root", "g", ["g", "h"], rebalance_partitions=3)
     assert result.rows_written == 3_000
+
+
+def test_written_rows_are_counted_after_the_shuffle(spark):
+    from pyspark.sql import Observation
+    df = _skewed(spark, 100).hint("rebalance", "g", "h").observe(Observation("probe"), F.count(F.lit(1)))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("CollectMetrics") < plan.index("Exchange")
