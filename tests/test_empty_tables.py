@@ -22,9 +22,5 @@ def empty_tables(spark, tables_root, tmp_path_factory):
 @pytest.mark.parametrize("name", job_names())
 def test_job_runs_on_empty_tables(spark, empty_tables, name):
     rows = getattr(jobs, name)(spark, empty_tables).collect()
-    if name == "rule_hits":
-        assert rows == [(None, None, None, 0)]
-    elif name == "plain_csv_losses":
-        assert rows == []
-    else:
-        assert rows == []
+    # rule_hits always reports the rows no rule decides, here none.
+    assert rows == ([(None, None, None, 0)] if name == "rule_hits" else [])
