@@ -1,5 +1,8 @@
 """Export guards and profiles on hand-built values."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fanout.functions.rules import BUILTIN_STATE_RULES
 from fanout.operators.lookup import rule_hits, rule_lookup, rule_shadowing
 from fanout.operators.profile import csv_losses, near_misses, slug_guard, unmapped_values
@@ -80,3 +83,39 @@ def test_repeated_rows(spark):
     got = {r.s: tuple(r)[1:] for r in repeated_rows(df, "s", "id", ["id", "v"]).collect()}
     # K: 7 rows, 5 distinct, 2 repeats; id 1 has two versions, null ids are not counted.
     assert got == {"K": (7, 5, 2, 1), "T": (1, 1, 0, 0)}
+
+
+def _python_guard(keys):
+    escaped = set("\"#%'*/:=?\\[]^{}")
+    slugs = {k: None if k is None else k.replace(" ", "_").lower() for k in set(keys)}
+    per_slug = {}
+    for k, s in slugs.items():
+        if s is not None:
+            per_slug[s] = per_slug.get(s, 0) + 1
+    out = {}
+    for k, s in slugs.items():
+        if k is None:
+            problem = "null"
+        elif s == "":
+            problem = "empty"
+        elif s[0] in "_.":
+            problem = "hidden"
+        elif any(ord(c) < 0x20 or ord(c) == 0x7F or c in escaped for c in s):
+            problem = "escape"
+        elif per_slug[s] > 1:
+            problem = "collision"
+        else:
+            continue
+        out[k] = (s, problem)
+    return out
+
+
+guard_keys = st.lists(st.one_of(st.none(), st.text(alphabet="aAbB _.-/%=\t\x7féÉ", max_size=4)), max_size=15)
+
+
+@settings(max_examples=15, deadline=None)
+@given(keys=guard_keys)
+def test_slug_guard_matches_python(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "city string")
+    got = {r.key: (r.slug, r.problem) for r in slug_guard(df, "city").collect()}
+    assert got == _python_guard(keys)
