@@ -119,3 +119,47 @@ def test_slug_guard_matches_python(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "city string")
     got = {r.key: (r.slug, r.problem) for r in slug_guard(df, "city").collect()}
     assert got == _python_guard(keys)
+
+
+near_values = st.lists(st.one_of(st.none(), st.sampled_from(
+    ["Bangalore", "bangalore", " GOA", "Goa\n", "\tPune ", "Pune", "Mysore\r", "x", "", "Bengalūru", "DELHI"])),
+    max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=near_values)
+def test_near_misses_match_python(spark, values):
+    decided = {}
+    for label, cities in BUILTIN_STATE_RULES:
+        for c in cities:
+            decided.setdefault(c, label)
+    folded = {}
+    for c, label in decided.items():
+        folded.setdefault(c.strip(" \t\n\r\f\v").lower(), (c, label))
+    expected = {}
+    for v in values:
+        if v is None or v in decided:
+            continue
+        hit = folded.get(v.strip(" \t\n\r\f\v").lower())
+        if hit:
+            expected[v] = (hit[0], hit[1], expected.get(v, (None, None, 0))[2] + 1)
+    df = spark.createDataFrame([(v,) for v in values], "city string")
+    got = {r.city: (r.rule_city, r.state, r.n_rows) for r in near_misses(df, "city", BUILTIN_STATE_RULES).collect()}
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["", " a", "a ", "\ta", "a", "\x01", "é "])),
+                               st.one_of(st.none(), st.sampled_from(["", "x", " x"]))), max_size=10))
+def test_csv_losses_match_python(spark, rows):
+    df = spark.createDataFrame(rows, "name string, city string")
+    got = {(r.column, r.kind): r.n_rows for r in csv_losses(df, ["name"], ["city"]).collect()}
+    expected = {}
+    for name, city in rows:
+        if name is not None and name and (ord(name[0]) <= 0x20 or ord(name[-1]) <= 0x20):
+            expected[("name", "edge_space")] = expected.get(("name", "edge_space"), 0) + 1
+        if name == "":
+            expected[("name", "empty")] = expected.get(("name", "empty"), 0) + 1
+        if city == "":
+            expected[("city", "empty")] = expected.get(("city", "empty"), 0) + 1
+    assert got == expected
