@@ -156,15 +156,22 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
               mode="errorifexists", max_records_per_file=max_records_per_file,
               rebalance_partitions=rebalance_partitions,
               observation=(written, [F.count(F.lit(1)).alias("rows")]))
-    if on_staged is not None:
-        on_staged(staging)
     try:
-        staged = check_staged(fs, staging, key)
-    except UnsafeSlugError:
+        if on_staged is not None:
+            on_staged(staging)
+        _publish(fs, staging, root, work, run, key, result, on_published, publish_threads)
+    finally:
         fs.delete_tree(staging)
-        raise
-    if staged:
+    if result.published:
         result.rows_written = int(written.get["rows"])
+    return result
+
+
+def _publish(fs: Fs, staging: str, root: str, work: str, run: str, key: str, result: ExportResult,
+             on_published: Callable[[str], None] | None, publish_threads: int) -> None:
+    """Check the staged slugs, then swap each into ROOT (old copy to the retired folder)."""
+    staged = check_staged(fs, staging, key)
+    if staged:
         fs.mkdirs(root)
     present = set(fs.list_dirs(root))
     retired = f"{work}/retired/{run}"
@@ -199,5 +206,3 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
                 f.cancel()
             raise
     result.published.sort()
-    fs.delete_tree(staging)
-    return result

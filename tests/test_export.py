@@ -153,6 +153,7 @@ def test_stop_after_writing_publishes_nothing(spark, scratch):
         _export(spark, root, [(8, "A", "a3")], on_staged=stop)
     assert _content(spark, root) == sorted(FIRST)
     assert sorted(os.listdir(root)) == ["a", "b"]
+    assert os.listdir(f"{scratch}/.root.fanout/staging") == []
     _export(spark, root, [(8, "A", "a3")])
     assert _content(spark, root) == [(3, "B", "b1"), (8, "A", "a3")]
 
