@@ -116,9 +116,10 @@ def regional_export_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first attempt stops once its write has finished, before anything is
     published; the second stops after publishing its first slug. While
-    stopped, each slug holds its whole old or whole new rows and the staged
-    leftovers sit outside ROOT. The last attempt finishes the job, and the root
-    equals that of an uninterrupted rerun.
+    stopped, each slug holds its whole old or whole new rows; a stopped run
+    removes its own staging folder (a killed one leaves it outside ROOT, out
+    of readers' sight). The last attempt finishes the job, and the root equals
+    that of an uninterrupted rerun.
     """
     root = fresh_dir(spark, "regional_export_restart")
     run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
