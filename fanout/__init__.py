@@ -16,7 +16,7 @@ from fanout.operators.reconcile import change_summary, reconcile, rerun_scope, s
 from fanout.plans.restaurants import classify, read_restaurant_export, run_export
 from fanout.sinks.csv import PLAIN, STRICT, write_csv
 from fanout.sinks.export import ExportResult, UnsafeSlugError, export_by_key
-from fanout.sources.export_reader import manifest, read_csv, read_export
+from fanout.sources.export_reader import manifest, read_csv, read_export, retired_copies
 from fanout.sources.jdbc import jdbc_bounds, read_table
 from fanout.sources.listing import incomplete_exports, listing_manifest, live_objects
 from fanout.sources.splits import RangeSplit, read_split
@@ -28,6 +28,7 @@ __all__ = [
     "export_by_key", "incomplete_exports", "keep_equal", "keep_in", "listing_manifest", "live_objects",
     "manifest", "map_by_table", "map_values", "near_misses", "read_csv", "read_export",
     "read_restaurant_export", "read_split", "read_table", "reconcile", "repeated_rows", "rerun_scope",
+    "retired_copies",
     "rule_hits", "rule_lookup", "rule_shadowing", "run_export", "slug", "slug_guard", "split_after_rerun",
     "start_export_stream", "unmapped_values", "write_csv",
 ]

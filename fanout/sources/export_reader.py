@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fanout.functions.literals import literal_table
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
+from fanout.sinks.export import side_dir
 from fanout.sinks.hadoop_fs import Fs
 
 
@@ -98,3 +99,23 @@ def manifest(spark: SparkSession, root: str, schema: StructType | str,
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.sum("_size").cast("bigint").alias("n_bytes"))
+
+
+def retired_copies(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Replaced slug copies kept beside ROOT: run, slug, data files and bytes.
+
+    Exports never delete a replaced slug; this shows what has accumulated so
+    an operator can decide what to prune. One ``binaryFile`` scan lists the
+    files with their sizes and reads no file content.
+    """
+    fs = Fs(spark, root)
+    work = fs.qualify(work_dir) if work_dir else side_dir(fs.qualify(root))
+    retired = f"{work}/retired"
+    if not fs.glob_dirs(f"{retired}/*/*"):
+        return literal_table(spark, [], "run string, slug string, n_files bigint, n_bytes bigint")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(retired)
+             .select("path", "length"))
+    relative = F.split(F.substring_index(F.col("path"), "/retired/", -1), "/")
+    return (files.groupBy(F.element_at(relative, 1).alias("run"), F.element_at(relative, 2).alias("slug"))
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes")))
+

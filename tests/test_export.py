@@ -168,3 +168,15 @@ def test_strict_export_has_a_header_in_every_file(spark, scratch):
     assert all(open(f, encoding="utf-8").readline() == "i\n" for f in files)
     back = sorted(tuple(r) for r in read_export(spark, root, SCHEMA, "strict").collect())
     assert back == sorted(rows)
+
+
+def test_retired_copies_list_replaced_slugs(spark, scratch):
+    from fanout.sources.export_reader import retired_copies
+    root = f"{scratch}/root"
+    assert retired_copies(spark, root).count() == 0
+    _export(spark, root, FIRST)
+    result = _export(spark, root, [(9, "A", "a1")])
+    got = {(r.run, r.slug): (r.n_files, r.n_bytes) for r in retired_copies(spark, root).collect()}
+    retired = f"{scratch}/.root.fanout/retired/{result.run_id}/a"
+    files = [os.path.join(d, f) for d, _, fs in os.walk(retired) for f in fs if not f.startswith(("_", "."))]
+    assert got == {(result.run_id, "a"): (len(files), sum(os.path.getsize(f) for f in files))}
