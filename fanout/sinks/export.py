@@ -10,8 +10,9 @@ by (slug, *partition_by). It then checks the slugs from the staging listing and
 publishes each slug directory by rename: the previous ``ROOT/<slug>`` is moved
 to a retired folder beside ROOT and the staged one takes its place. A rerun
 therefore replaces exactly the slugs present in its input, whole, and keeps
-every other slug. A reader of ``ROOT/*`` never sees a slug that mixes two runs,
-and staging leftovers of a stopped run are outside ROOT. A stop between moving
+every other slug. A reader of ``ROOT/*`` never sees a slug that mixes two runs.
+A run that stops with an error removes its staging folder; one killed outright
+leaves it beside ROOT, where readers never look. A stop between moving
 a slug aside and moving its successor in is repaired by the next run, which
 moves the retired copy back before doing anything else.
 
