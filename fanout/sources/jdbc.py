@@ -17,7 +17,11 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
     the driver jar is a deployment setting. Column pruning and filters on
     source columns reach the database as the query's select list and
     ``WHERE`` clause. Keep case-sensitive matching (such as city rules) in
-    Spark: a database collation may compare case-insensitively.
+    Spark: a database collation may compare case-insensitively. Split reads
+    use one connection each, so they form one snapshot only while the table
+    does not change; read a replica or a frozen copy when it might. Like any
+    DataFrame, the result is read again by each action, so export it with a
+    single write (as ``run_export`` does).
     """
     props = dict(properties)
     if fetch_size:
