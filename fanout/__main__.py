@@ -18,10 +18,10 @@ from fanout.plans import jobs
 def job_names() -> list[str]:
     """Public functions of the jobs module taking (spark, tables_dir)."""
     names = []
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if fn.__module__ == jobs.__name__ and not name.startswith("_"):
-            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
-                names.append(name)
+    for name in jobs.__all__:
+        fn = getattr(jobs, name)
+        if inspect.isfunction(fn) and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+            names.append(name)
     return sorted(names)
 
 
