@@ -38,3 +38,14 @@ def test_reconcile_shuffles_aggregates_not_rows(spark, tables_root):
     df = jobs.rerun_scope(spark, f"{tables_root}/sf0.001")
     plan = plan_text(df)
     assert "HashAggregate" in plan
+
+
+def test_inventory_aggregates_are_hash_based(spark, tables_root):
+    plan = plan_text(jobs.listing_manifest(spark, f"{tables_root}/sf0.001"))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_rule_case_is_guarded_by_one_hash_set(spark, tables_root):
+    plan = plan_text(classify(table(spark, f"{tables_root}/sf0.001", "restaurants")))
+    assert plan.count("INSET") >= 1
+    assert "CASE WHEN city" in plan and "EvalPython" not in plan
