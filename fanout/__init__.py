@@ -13,7 +13,7 @@ from fanout.operators.conform import conform, derive, distinct_keys, keep_equal,
 from fanout.operators.lookup import map_by_table, rule_hits, rule_lookup, rule_shadowing
 from fanout.operators.profile import csv_losses, near_misses, repeated_rows, slug_guard, unmapped_values
 from fanout.operators.reconcile import change_summary, reconcile, rerun_scope, split_after_rerun
-from fanout.plans.restaurants import classify, read_restaurant_export, run_export
+from fanout.plans.restaurants import classify, expected_readback, read_restaurant_export, run_export, verify_export
 from fanout.sinks.csv import PLAIN, STRICT, write_csv
 from fanout.sinks.export import ExportResult, UnsafeSlugError, export_by_key
 from fanout.sources.export_reader import manifest, read_csv, read_export, retired_copies
@@ -30,5 +30,5 @@ __all__ = [
     "read_restaurant_export", "read_split", "read_table", "reconcile", "repeated_rows", "rerun_scope",
     "retired_copies",
     "rule_hits", "rule_lookup", "rule_shadowing", "run_export", "slug", "slug_guard", "split_after_rerun",
-    "start_export_stream", "unmapped_values", "write_csv",
+    "start_export_stream", "unmapped_values", "verify_export", "expected_readback", "write_csv",
 ]

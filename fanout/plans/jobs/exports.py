@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanout.functions.rules import BUILTIN_STATE_RULES, first_match
-from fanout.functions.text import partition_readback, plain_csv_readback
 from fanout.operators.conform import keep_equal, keep_in
-from fanout.operators.reconcile import reconcile
 from fanout.plans import sql
 from fanout.plans.jobs.common import (
     CUSTOM_PRELUDE, DOCUMENTS, export_struct, EXPORTED, ExportStopped, mapped_restaurants,
     NEXT_PRELUDE, PRELUDE, RESTAURANTS, RESTAURANTS_NEXT, SINGLE_STATE, STATE_RULES
 )
 from fanout.plans.restaurants import (
-    classify, EXPORT_COLUMNS, FILE_COLUMNS, KEY, PARTITION_BY, read_restaurant_export,
-    restaurant_manifest, run_export
+    classify, EXPORT_COLUMNS, KEY, PARTITION_BY, read_restaurant_export, restaurant_manifest, run_export,
+    verify_export
 )
 from fanout.session import fresh_dir
 from fanout.sinks.csv import write_csv
@@ -146,14 +144,10 @@ VERIFIED_EXPORT_SQL = f"{PRELUDE} SELECT State, count(*) AS expected_rows, count
 
 def verified_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export, read back, and reconcile per state with the input after known CSV losses."""
-    mapped = mapped_restaurants(spark, tables_dir)
+    source = table(spark, tables_dir, RESTAURANTS)
     root = fresh_dir(spark, "verified_export")
-    export_by_key(mapped, root, KEY, PARTITION_BY)
-    string_file_columns = [c for c in FILE_COLUMNS if c != "Restaurant_ID"]
-    expected = mapped.withColumns(
-        {**{c: plain_csv_readback(c) for c in string_file_columns}, "City": partition_readback("City")})
-    actual = read_restaurant_export(spark, root)
-    return reconcile(expected, actual, KEY, list(EXPORT_COLUMNS))
+    run_export(source, BUILTIN_STATE_RULES, root)
+    return verify_export(source, BUILTIN_STATE_RULES, root)
 
 
 EXPORT_MANIFEST_SQL = f"{PRELUDE} SELECT State, nullif(City, '') AS City, count(*) AS n_rows FROM mapped GROUP BY 1, 2"

@@ -9,12 +9,15 @@ partitioned by State and City.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanout.functions.mapping import map_values
 from fanout.functions.rules import BUILTIN_STATE_RULES, DEFAULT_LABEL, RuleSet
+from fanout.functions.text import partition_readback, plain_csv_readback
 from fanout.operators.conform import conform, derive
 from fanout.operators.lookup import map_by_table
-from fanout.sinks.csv import CsvDialect
+from fanout.operators.reconcile import reconcile
+from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
 from fanout.sinks.export import ExportResult, export_by_key
 from fanout.sources.export_reader import manifest, read_export
 
@@ -72,3 +75,31 @@ def read_restaurant_export(spark: SparkSession, root: str, dialect: str | CsvDia
 def restaurant_manifest(spark: SparkSession, root: str, dialect: str | CsvDialect = "plain") -> DataFrame:
     """Rows, files and bytes per (State, City) directory of a restaurant export."""
     return manifest(spark, root, EXPORT_SCHEMA, PARTITION_BY, dialect)
+
+
+def expected_readback(mapped: DataFrame, dialect: str | CsvDialect = "plain") -> DataFrame:
+    """Mapped rows as the export reads them back, with the dialect's known losses applied.
+
+    plain: file fields lose edge characters at or below U+0020 and empty
+    strings become null. strict: a file field holding the text ``\\N`` becomes
+    null. In both, an empty City becomes null (it shares the null directory).
+    """
+    strings = [c for c in FILE_COLUMNS if c != "Restaurant_ID"]
+    if resolve_dialect(dialect).name == "plain":
+        changed = {c: plain_csv_readback(c) for c in strings}
+    else:
+        changed = {c: F.when(F.col(c) == F.lit("\\N"), F.lit(None).cast("string")).otherwise(F.col(c))
+                   for c in strings}
+    return mapped.withColumns({**changed, "City": partition_readback("City")})
+
+
+def verify_export(source: DataFrame, rules: Rules, root: str, dialect: str | CsvDialect = "plain") -> DataFrame:
+    """Per state: rows expected from ``source`` against rows read back from ``root``, and a match flag.
+
+    Reads the source once more and the export once; both sides are reduced
+    to per-state counts and row fingerprints before they meet.
+    """
+    expected = expected_readback(classify(source, rules), dialect)
+    actual = read_restaurant_export(source.sparkSession, root, dialect)
+    return reconcile(expected, actual, KEY, list(EXPORT_COLUMNS))
+

@@ -79,3 +79,17 @@ def test_split_after_rerun(spark):
     # Slug a and b are replaced, k is kept: ids 1 and 2 keep an old row in k and get new rows.
     got = {r.id: (r.kept_slugs, r.replaced_slugs) for r in split_after_rerun(before, after, "slug", "id").collect()}
     assert got == {1: ("k", "a"), 2: ("k", "a,b")}
+
+
+def test_verify_export_in_both_dialects(spark, scratch):
+    from fanout.functions.rules import BUILTIN_STATE_RULES
+    from fanout.plans.restaurants import verify_export
+    # Invented rows with edge spaces, empty strings and the text \N.
+    rows = ROWS + [(5, " Pad ", "", "\\N", "Goa", "", "Cafe", " 9-5", "")]
+    src = spark.createDataFrame(rows, SOURCE)
+    for dialect in ("plain", "strict"):
+        root = f"{scratch}/{dialect}"
+        run_export(src, BUILTIN_STATE_RULES, root, dialect=dialect)
+        report = verify_export(src, BUILTIN_STATE_RULES, root, dialect)
+        assert {r.State: r.is_match for r in report.collect()} == {
+            "Karnataka": True, "Tamil Nadu": True, "Unknown": True, "Goa": True}
