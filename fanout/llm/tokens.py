@@ -1,17 +1,18 @@
 """Token ids of texts, by a byte-level BPE vocabulary file of the tokenizers library.
 
 A space that follows a character other than white space always starts a new
-token, so a text is cut there and every distinct piece is encoded once. The ids
-equal those of encoding the whole text; most pieces repeat, which makes this
-several times faster.
+token, and a single line break is a token of its own. A text is cut there, and
+every distinct piece is encoded once. The ids equal those of encoding the whole
+text; most pieces repeat, which makes this several times faster.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -19,10 +20,25 @@ from pyspark.sql import SparkSession
 END_OF_DOCUMENT = 0
 PIECES_KEPT = 1_000_000
 PIECES_AT_ONCE = 1000
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_LINE_BREAK = "\n",
+_TWO_SPACES = re.compile(r"\s\s")
 _PIECE_START = re.compile(r"(?<=\S) ")
 
 
+def _pieces(text: str) -> list[str | tuple[str]]:
+    """The text's pieces. One that follows a space is given without it, any other as a tuple."""
+    if _TWO_SPACES.search(text):
+        first, *rest = _PIECE_START.split(text)
+        return [(first,), *rest]
+    pieces = []
+    for line in text.split("\n"):
+        start = len(pieces)
+        pieces += line.split(" ")
+        pieces[start] = pieces[start],
+        pieces.append(_LINE_BREAK)
+    return pieces[:-1]
+
+
 def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -35,12 +51,10 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
 
 
 class _PieceIds(dict):
-    """Numbers text pieces in order of first use and remembers those not yet encoded.
-
-    A piece that follows a space is kept without it; a text's first piece is kept as a tuple.
-    """
+    """Numbers text pieces in order of first use and remembers those not yet encoded."""
 
-    def __init__(self):
+    def __init__(self, pieces: Iterable[str | tuple[str]] = ()):
+        super().__init__((piece, number) for number, piece in enumerate(pieces))
         self.new: list[str | tuple[str]] = []
 
     def __missing__(self, piece: str | tuple[str]) -> int:
@@ -49,23 +63,38 @@ class _PieceIds(dict):
         return number
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())]
+
+
 class Encoder:
-    """Encodes texts with one vocabulary; keeps the ids of at most about PIECES_KEPT pieces."""
+    """Encodes texts with one vocabulary; keeps the ids of about PIECES_KEPT pieces, those used again first."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._forget()
-
-    def _forget(self) -> None:
-        self._pieces = _PieceIds()
+        self._known = _PieceIds()
         self._ids = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Drop pieces used once so far; all, if that leaves too many."""
+        kept = self._uses > 1
+        if kept.sum() > PIECES_KEPT // 2:
+            kept[:] = False
+        lengths = np.diff(self._starts)[kept]
+        self._ids = _gather(self._ids, self._starts[:-1][kept], lengths)
+        self._starts = np.concatenate([[0], np.cumsum(lengths)])
+        self._known = _PieceIds(compress(self._known, kept.tolist()))
+        self._uses = np.zeros(len(lengths), np.int64)
 
     def _learn(self) -> None:
-        new, self._pieces.new = self._pieces.new, []
+        new, self._known.new = self._known.new, []
         ids, lengths = [self._ids], []
         for i in range(0, len(new), PIECES_AT_ONCE):
             pieces = [p[0] if isinstance(p, tuple) else " " + p for p in new[i:i + PIECES_AT_ONCE]]
@@ -78,21 +107,22 @@ class Encoder:
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the bounds of each text in it (null: no ids)."""
-        if len(self._pieces) > PIECES_KEPT:
+        if len(self._known) > PIECES_KEPT:
             self._forget()
-        numbers, counts = [], np.zeros(len(texts), np.int64)
+        numbers, counts = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                first, *rest = (_PIECE_START.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" "))
-                numbers.append(self._pieces[first,])
-                numbers.extend(map(self._pieces.__getitem__, rest))
-                counts[i] = 1 + len(rest)
+                pieces = _pieces(text)
+                numbers.append(np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces)))
+                counts[i] = len(pieces)
         self._learn()
-        numbers = np.array(numbers, np.int64)
-        starts, lengths = self._starts[numbers], np.diff(self._starts)[numbers]
-        ends = np.cumsum(lengths)
-        ids = self._ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())]
-        return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        numbers = np.concatenate(numbers)
+        uses = np.bincount(numbers, minlength=len(self._known))
+        uses[:len(self._uses)] += self._uses
+        self._uses = uses
+        lengths = np.diff(self._starts)[numbers]
+        return (_gather(self._ids, self._starts[numbers], lengths),
+                np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
 @lru_cache(maxsize=1)
