@@ -11,14 +11,25 @@ from __future__ import annotations
 import numpy as np
 
 
-def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of the suffixes at ``a`` and ``b``, pair by pair."""
-    lengths, pairs, at = np.zeros(len(a), np.int64), np.arange(len(a)), 0
+def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray | None = None) -> np.ndarray:
+    """Length of the common prefix of the suffixes at ``a`` and ``b``, pair by pair, up to ``most`` if given.
+
+    Eight symbols are compared at a time.
+    """
+    padded = np.append(text, np.zeros(8, np.uint8))
+    eights = np.zeros(len(text) + 1, np.uint64)
+    for i in range(8):
+        eights |= padded[i:i + len(eights)].astype(np.uint64) << np.uint64(8 * i)
+    limits = len(text) - np.maximum(a, b)
+    limits = limits if most is None else np.minimum(limits, most)
+    lengths, pairs, at = limits.copy(), np.arange(len(a)), 0
     while len(pairs):
-        pairs = pairs[np.maximum(a[pairs], b[pairs]) + at < len(text)]
-        pairs = pairs[text[a[pairs] + at] == text[b[pairs] + at]]
-        at += 1
-        lengths[pairs] = at
+        differs = eights[a[pairs] + at] ^ eights[b[pairs] + at]
+        equal = np.bitwise_count((differs & -differs) - np.uint64(1)).astype(int) >> 3  # symbols before the first that differs
+        ended = differs != 0
+        lengths[pairs[ended]] = np.minimum(at + equal[ended], limits[pairs[ended]])
+        at += 8
+        pairs = pairs[~ended & (limits[pairs] > at)]
     return lengths
 
 
@@ -93,7 +104,7 @@ def _sorted_by_names(names: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of the suffixes of ``text``, an array of small unsigned numbers, in ascending order."""
+    """Start positions of the suffixes of ``text``, an array of bytes, in ascending order."""
     if len(text) < 2:
         return np.arange(len(text))
     changes = np.concatenate([np.flatnonzero(text[1:] != text[:-1]), [len(text) - 1]])
@@ -111,7 +122,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     a, b = ranked[:-1], ranked[1:]
     same = np.flatnonzero(lengths[:-1] == lengths[1:])
     equal = np.zeros(len(a), bool)
-    equal[same] = common_prefixes(text, a[same], b[same]) >= lengths[1:][same]
+    equal[same] = common_prefixes(text, a[same], b[same], lengths[1:][same]) == lengths[1:][same]
     names = np.empty(len(starts), np.int64)
     names[number[ranked]] = np.concatenate([[0], np.cumsum(~equal)])
     return _induce(text, starts[_sorted_by_names(names)] if equal.any() else ranked, small)

@@ -24,6 +24,7 @@ from fanout.sources.tables import table
 MATCH_BYTES = 400
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
+NO_UTF8 = b"\xff"  # a byte that no UTF-8 text has
 _CLASS = ["key", "digest", "n"]
 _BASE = 0x9E3779B97F4A7C15
 
@@ -65,8 +66,8 @@ def _spans(flags: np.ndarray) -> np.ndarray:
 
 def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
     """For each of the texts, the ranges of starts whose string of ``length`` bytes starts elsewhere in them too."""
-    text = np.concatenate([np.append(np.frombuffer(part, np.uint8).astype(np.uint16) + 1, 0) for part in parts])
-    before, common = permuted_common_prefixes(text, suffix_array(text.astype(np.uint16)))
+    text = np.concatenate([np.frombuffer(part + NO_UTF8, np.uint8) for part in parts])
+    before, common = permuted_common_prefixes(text, suffix_array(text))
     repeats = np.zeros(len(text), bool)
     same = np.flatnonzero(common >= length)
     repeats[same] = repeats[before[same]] = True
@@ -156,9 +157,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = MATCH_BYTES, doc_id: s
                                          F.max("recurs").alias("recurs"))
     keys = (classes.groupBy("key").agg(F.count("*").alias("classes"), F.max("recurs").alias("recurs"))
             .filter("classes > 1 OR recurs").select("key"))
-    wanted = (found.join(classes.join(keys, "key", "left_semi").select("row"), "row", "left_semi")
+    wanted = (found.select("row", "doc", "first").join(classes.join(keys, "key", "left_semi"), "row")
               .groupBy("doc").agg(F.collect_list(F.struct(*_CLASS, "first")).alias("wanted")))
-    parts = docs.join(wanted, "doc").select("text", "wanted").mapInArrow(
+    parts = docs.filter(F.octet_length("text") >= length).join(wanted, "doc").select("text", "wanted").mapInArrow(
         take, "key bigint, digest bigint, n bigint, part binary")
     repeats = (parts.repartition("key").sortWithinPartitions(*_CLASS)
                .mapInArrow(lambda batches: _shard_repeats(batches, length),
