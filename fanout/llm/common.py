@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fanout.session import fresh_dir
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:

@@ -57,16 +57,19 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
 @lru_cache(maxsize=1)
 def _codeword_table() -> np.ndarray:
     """The 12 data bits of the codeword nearest to each 23-bit value (three bits off at most)."""
-    values = np.arange(1 << 23, dtype=np.uint32)
-    rest = values.copy()
-    for bit in range(22, 10, -1):
-        rest ^= np.where(rest >> bit & 1, np.uint32(_GOLAY << bit - 11), np.uint32(0))
+    def remainders(values: np.ndarray) -> np.ndarray:
+        for bit in range(22, 10, -1):
+            values = values ^ (values >> np.uint32(bit) & np.uint32(1)) * np.uint32(_GOLAY << bit - 11)
+        return values
+
+    near = np.array([sum(1 << b for b in bits) for count in range(4) for bits in combinations(range(23), count)], np.uint32)
     errors = np.zeros(1 << 11, np.uint32)
-    for count in (1, 2, 3):
-        for bits in combinations(range(23), count):
-            error = sum(1 << b for b in bits)
-            errors[rest[error]] = error
-    return ((values ^ errors[rest]) >> 11).astype(np.uint16)
+    errors[remainders(near)] = near
+    table = np.empty(1 << 23, np.uint16)
+    for start in range(0, len(table), 1 << 18):  # in parts, to need little memory
+        values = np.arange(start, start + (1 << 18), dtype=np.uint32)
+        table[values] = (values ^ errors[remainders(values)]) >> 11
+    return table
 
 
 def _codewords(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 END_OF_DOCUMENT = 0
-PIECES_KEPT = 1_000_000
+PIECES_KEPT = 700_000
 PIECES_AT_ONCE = 1000
 _LINE_BREAK = "\n",
 _TWO_SPACES = re.compile(r"\s\s")
@@ -90,7 +90,9 @@ class Encoder:
         lengths = np.diff(self._starts)[kept]
         self._ids = _gather(self._ids, self._starts[:-1][kept], lengths)
         self._starts = np.concatenate([[0], np.cumsum(lengths)])
-        self._known = _PieceIds(compress(self._known, kept.tolist()))
+        pieces = list(compress(self._known, kept.tolist()))
+        self._known.clear()  # before the new one takes memory
+        self._known = _PieceIds(pieces)
         self._uses = np.zeros(len(lengths), np.int64)
 
     def _learn(self) -> None:
