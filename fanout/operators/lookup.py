@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fanout.functions.literals import literal_table
 from fanout.functions.rules import DEFAULT_LABEL, RuleSet, rule_rows
-from fanout.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
 RULES_SCHEMA = "priority int, city string, state string"
 
@@ -34,21 +33,18 @@ def rule_lookup(rules: DataFrame, key: str = "city", label: str = "state",
 
 def map_by_table(df: DataFrame, column: str, rules: DataFrame, output: str,
                  default: str = DEFAULT_LABEL, key: str = "city", label: str = "state",
-                 priority: str = "priority",
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                 priority: str = "priority") -> DataFrame:
     """Append ``output``: the label of the lowest-priority rule whose key equals ``column``.
 
     Rules are reduced to one row per key first, so a key listed several times
-    never multiplies rows; rules with a null key match nothing. The lookup is
-    broadcast when its size is checked to be small, so the large side is
-    neither shuffled nor skewed by a hot key. Row count and order of columns are
+    never multiplies rows; rules with a null key match nothing. Spark broadcasts
+    the lookup while its bytes are under ``spark.sql.autoBroadcastJoinThreshold``. Row count and order of columns are
     kept; ``output`` comes last.
     """
     lookup = (rules.filter(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("_rule_key"))
               .agg(F.min_by(label, priority).alias("_rule_label")))
-    joined = df.join(checked_broadcast(lookup, max_broadcast_rows),
-                     F.col(column) == F.col("_rule_key"), "left")
+    joined = df.join(lookup, F.col(column) == F.col("_rule_key"), "left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          F.coalesce(F.col("_rule_label"), F.lit(default)).alias(output))
 
@@ -74,28 +70,20 @@ def rule_shadowing(rules: DataFrame, key: str = "city", label: str = "state",
 
 
 def rule_hits(df: DataFrame, column: str, rules: DataFrame, key: str = "city",
-              label: str = "state", priority: str = "priority",
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+              label: str = "state", priority: str = "priority") -> DataFrame:
     """Rows each rule decides, plus one all-null row for rows no rule decides.
 
-    The large table is first reduced to one count per distinct value (partial
-    aggregation absorbs hot values), so only that small result meets the rules.
+    The large table is read once and first reduced to one count per distinct
+    value (partial aggregation absorbs hot values), so only that small result
+    meets the rules.
     """
     per_value = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     lookup = (rules.filter(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("_rule_key"))
               .agg(F.min(priority).alias("_p")))
-    decided = (per_value.join(checked_broadcast(lookup, max_broadcast_rows),
-                              F.col("_v") == F.col("_rule_key"), "left")
+    decided = (per_value.join(lookup, F.col("_v") == F.col("_rule_key"), "left")
                .groupBy("_p").agg(F.sum("_n").alias("_hits")))
-    per_rule = (rules.select(F.col(priority).alias("priority"), F.col(key).alias("city"),
-                             F.col(label).alias("state"))
-                .join(decided.filter(F.col("_p").isNotNull()),
-                      F.col("priority") == F.col("_p"), "left")
-                .select("priority", "city", "state",
-                        F.coalesce(F.col("_hits"), F.lit(0)).cast("bigint").alias("hits")))
-    undecided = decided.filter(F.col("_p").isNull()).agg(F.sum("_hits").alias("hits")).select(
-        F.lit(None).cast("int").alias("priority"), F.lit(None).cast("string").alias("city"),
-        F.lit(None).cast("string").alias("state"),
-        F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
-    return per_rule.unionByName(undecided)
+    listed = rules.select(F.col(priority).cast("int").alias("priority"), F.col(key).alias("city"), F.col(label).alias("state"))
+    none = literal_table(df.sparkSession, [(None, None, None)], RULES_SCHEMA)  # stands for rows that no rule decides
+    return (listed.unionByName(none).join(decided, F.col("priority").eqNullSafe(F.col("_p")), "left")
+            .select("priority", "city", "state", F.coalesce(F.col("_hits"), F.lit(0)).cast("bigint").alias("hits")))

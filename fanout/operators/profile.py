@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -69,10 +69,8 @@ def slug_guard(df: DataFrame, key: str) -> DataFrame:
     those. A null key is one value with a null slug.
     """
     keys = df.select(F.col(key).alias("key")).distinct().withColumn("slug", slug("key"))
-    per_slug = (keys.filter(F.col("slug").isNotNull())
-                .groupBy(F.col("slug").alias("_s")).agg(F.count(F.lit(1)).alias("_n")))
-    checked = keys.join(per_slug, keys["slug"] == per_slug["_s"], "left")
-    return (checked.select("key", "slug", slug_problem("key", "slug", F.coalesce("_n", F.lit(0))).alias("problem"))
+    sharing = F.count("slug").over(Window.partitionBy("slug"))
+    return (keys.withColumn("_n", sharing).select("key", "slug", slug_problem("key", "slug", F.col("_n")).alias("problem"))
             .filter(F.col("problem").isNotNull()))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanout.functions.fingerprint import multiset_fingerprint, row_hashes
-from fanout.operators.broadcast import checked_broadcast
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, key: str,
@@ -53,13 +52,13 @@ def change_summary(before: DataFrame, after: DataFrame, key: str, columns: Seque
     Keys present in ``after`` are replaced by its rows; other keys keep theirs.
     ``rows_kept`` is the multiset intersection of full rows (null equal to
     null), computed on 128-bit row fingerprints. Only rows of replaced keys
-    are fingerprinted: the distinct keys of ``after`` (a size-checked small
-    set) are broadcast to flag them, so rows of kept keys collapse map-side
+    are fingerprinted: the distinct keys of ``after`` (one row per export
+    directory) are broadcast to flag them, so rows of kept keys collapse map-side
     into one group per key and task. The shuffle carries fingerprints and
     counts, not rows, and a hot key spreads over its many fingerprints.
     """
     h1, h2 = row_hashes(columns)
-    replaced_keys = checked_broadcast(after.select(key).distinct().withColumn("_replaced", F.lit(True)))
+    replaced_keys = F.broadcast(after.select(key).distinct().withColumn("_replaced", F.lit(True)))
     flagged = before.join(replaced_keys, on=key, how="left")
     is_replaced = F.col("_replaced").isNotNull()
     gb = (flagged.select(F.col(key), F.when(is_replaced, h1).alias("_h1"), F.when(is_replaced, h2).alias("_h2"))
@@ -84,10 +83,11 @@ def split_after_rerun(before: DataFrame, after: DataFrame, key: str, id_column:
 
     Keys present in ``after`` are replaced; old rows of other keys stay. An id
     whose old row sits in a kept key and whose new row sits in a replaced key
-    is then listed twice. The per-id key lists are bounded by the number of
+    is then listed twice. The replaced keys, one per export directory, are
+    broadcast. The per-id key lists are bounded by the number of
     keys; null ids are skipped.
     """
-    replaced = checked_broadcast(after.select(key).distinct())
+    replaced = F.broadcast(after.select(key).distinct())
     kept_rows = before.join(replaced, on=key, how="left_anti")
 
     def keys_per_id(df: DataFrame, name: str) -> DataFrame:

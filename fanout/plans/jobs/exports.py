@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fanout.functions.rules import BUILTIN_STATE_RULES, first_match
 from fanout.operators.conform import keep_equal, keep_in
@@ -112,7 +111,7 @@ SINGLE_STATE_EXPORT_SQL = f"{PRELUDE} {EXPORTED} WHERE State = '{SINGLE_STATE}'"
 
 
 def single_state_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-export one state into its slug directory only; return that slug read back.
+    """Export all states, then one state again into its slug directory only; return that slug read back.
 
     The state's cities are derived from the rules, so the filter reaches the
     Parquet scan as an ``IN`` list instead of reading every row.
@@ -121,6 +120,7 @@ def single_state_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = keep_in(table(spark, tables_dir, RESTAURANTS), "city", cities)
     rows = keep_equal(classify(source), KEY, SINGLE_STATE)
     root = fresh_dir(spark, "single_state_export")
+    run_export(table(spark, tables_dir, RESTAURANTS), BUILTIN_STATE_RULES, root)
     result = export_by_key(rows, root, KEY, PARTITION_BY)
     return read_restaurant_export(spark, root, slugs=result.published)
 
@@ -173,18 +173,14 @@ def plain_csv_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, docs.schema, "plain")
 
 
-CSV_PARTITIONED_SQL = f"{PRELUDE} {EXPORTED} WHERE State = 'Tamil Nadu'"
+CSV_PARTITIONED_SQL = f"{PRELUDE} {EXPORTED}"
 
 
 def csv_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write mapped rows as one CSV dataset partitioned by State and City; read one state back.
-
-    The read prunes partitions: only the Tamil Nadu directories are scanned.
-    """
+    """Write mapped rows as one CSV dataset partitioned by State and City, and read it back."""
     path = fresh_dir(spark, "csv_partitioned")
     write_csv(mapped_restaurants(spark, tables_dir), path, "plain", partition_by=PARTITION_BY)
-    back = read_csv(spark, path, export_struct(), "plain").select(*EXPORT_COLUMNS)
-    return back.filter(F.col(KEY) == "Tamil Nadu")
+    return read_csv(spark, path, export_struct(), "plain").select(*EXPORT_COLUMNS)
 
 
 FANOUT_EXPORT_SQL = f"{PRELUDE} SELECT Restaurant_ID, State, nullif(City, '') AS City, {sql.slug_sql('State')} AS slug FROM mapped"

@@ -31,8 +31,8 @@ def source_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stride comes from the column's min and max; rows outside those
     bounds or with a null id still land in the first or last split.
     """
-    split = RangeSplit.spanning(table(spark, tables_dir, RESTAURANTS), "res_id", SNAPSHOT_PARTS)
-    return read_split(lambda: table(spark, tables_dir, RESTAURANTS), split)
+    source = table(spark, tables_dir, RESTAURANTS)
+    return read_split(source, RangeSplit.spanning(source, "res_id", SNAPSHOT_PARTS))
 
 
 PROJECT_COLUMNS_SQL = "SELECT " + ", ".join(RESTAURANT_COLUMNS) + " FROM restaurants"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,10 @@ def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain"
     rows twice.
     """
     d = dialect(dialect_name)
+    in_files = [c for c in df.columns if c not in partition_by]
+    if d is DIALECTS["plain"] and len(in_files) == 1:
+        # A lone null would be a blank line, which readers skip; an empty string is quoted and reads back as null.
+        df = df.withColumn(in_files[0], F.coalesce(F.col(f"`{in_files[0]}`").cast("string"), F.lit("")))
     if partition_by:
         hint_args = ([rebalance_partitions] if rebalance_partitions else []) + list(partition_by)
         writer_df = df.hint("rebalance", *hint_args)

@@ -12,9 +12,10 @@ to a retired folder beside ROOT and the staged one takes its place. A rerun
 therefore replaces exactly the slugs present in its input, whole, and keeps
 every other slug. A reader of ``ROOT/*`` never sees a slug that mixes two runs.
 A run that stops with an error removes its staging folder; one killed outright
-leaves it beside ROOT, where readers never look. A stop between moving
-a slug aside and moving its successor in is repaired by the next run, which
-moves the retired copy back before doing anything else.
+leaves it beside ROOT, where readers never look. A note per slug is open
+from before its old copy moves aside until the new one is complete. While it is
+open, the library's readers use the old copy; after a stop, ``repair`` or the
+next run makes that copy live again.
 
 Renames are atomic on HDFS and local disks. Object stores rename by copying,
 so there a reader may see a slug directory while it is being copied.
@@ -26,7 +27,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fanout.functions.slug import python_slug_problem, slug
@@ -36,6 +37,7 @@ from fanout.sinks.hadoop_fs import Fs, partition_value
 
 SLUG_COLUMN = "fanout_slug"
 SUCCESS_MARKER = "_SUCCESS"
+REPLACES = "replaces"  # in the note of a slug that had a live copy
 DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 
 
@@ -68,27 +70,48 @@ def side_dir(root: str) -> str:
     return f"{parent}/.{name}.fanout"
 
 
+def open_swaps(fs: Fs, work: str) -> dict[str, str]:
+    """Slugs whose replacement has begun but not ended, with the place of their old copy."""
+    return {name: f"{work}/retired/{run}/{name}"
+            for run, name in (path.rstrip("/").split("/")[-2:] for path in fs.glob_dirs(f"{work}/open/*/*"))}
+
+
 def recover(fs: Fs, root: str, work: str) -> list[str]:
-    """Move back the newest retired copy of every slug missing from ROOT.
+    """Undo the slug replacements that a stopped run left open: the old copy, if any, becomes live again.
 
-    A slug is only ever taken out of ROOT to be replaced at once, so a retired
-    slug that is missing from ROOT means a run stopped between the two renames.
-    One glob lists every retired copy; run folders sort by time.
+    What the stopped run had put in its place, whole or not, moves to
+    ``<work>/unfinished``. Slugs without an open note are left as they are, so
+    one that was removed on purpose stays removed.
     """
-    present = set(fs.list_dirs(root))
-    newest: dict[str, tuple[str, str]] = {}
-    for path in fs.glob_dirs(f"{work}/retired/*/*"):
-        run, name = path.rstrip("/").split("/")[-2:]
-        if name not in present and newest.get(name, ("", ""))[0] < run:
-            newest[name] = (run, path)
     restored: list[str] = []
-    for name, (_, path) in sorted(newest.items()):
-        fs.mkdirs(root)
-        fs.rename(path, f"{root}/{name}")
+    for name, old in sorted(open_swaps(fs, work).items()):
+        _put_back(fs, root, work, old.split("/")[-2], name)
         restored.append(name)
     return restored
 
 
+def _put_back(fs: Fs, root: str, work: str, run: str, name: str) -> None:
+    """Make the old copy of a slug live again and close its note."""
+    old, target = f"{work}/retired/{run}/{name}", f"{root}/{name}"
+    unfinished = f"{work}/unfinished/{run}-{new_run_id()}"
+    replaced = fs.exists(old) or not fs.exists(f"{work}/open/{run}/{name}/{REPLACES}")
+    if replaced and fs.exists(target):
+        fs.mkdirs(unfinished)
+        fs.rename(target, f"{unfinished}/{name}")
+    if fs.exists(old):
+        fs.mkdirs(root)
+        fs.rename(old, target)
+    fs.mkdirs(f"{work}/closed/{run}")
+    fs.rename(f"{work}/open/{run}/{name}", f"{work}/closed/{run}/{name}")
+
+
+def repair(spark: SparkSession, root: str, work_dir: str | None = None) -> list[str]:
+    """Restore the slugs that a stopped export left half replaced, without a new export; returns their names."""
+    fs = Fs(spark, root)
+    root = fs.qualify(root)
+    return recover(fs, root, fs.qualify(work_dir) if work_dir else side_dir(root))
+
+
 def check_staged(fs: Fs, staging: str, key: str) -> dict[str, str]:
     """Map each safe slug to its staged directory, or raise for unsafe ones.
 
@@ -153,11 +176,11 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
     staging = f"{work}/staging/{run}"
     written = Observation(f"fanout-export-{run}")
     staged_df = df.withColumn(SLUG_COLUMN, slug(key))
-    write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
-              mode="errorifexists", max_records_per_file=max_records_per_file,
-              rebalance_partitions=rebalance_partitions,
-              observation=(written, [F.count(F.lit(1)).alias("rows")]))
     try:
+        write_csv(staged_df, staging, resolve_dialect(dialect), partition_by=(SLUG_COLUMN, *partition_by),
+                  mode="errorifexists", max_records_per_file=max_records_per_file,
+                  rebalance_partitions=rebalance_partitions,
+                  observation=(written, [F.count(F.lit(1)).alias("rows")]))
         if on_staged is not None:
             on_staged(staging)
         _publish(fs, staging, root, work, run, key, result, on_published, publish_threads)
@@ -183,15 +206,19 @@ def _publish(fs: Fs, staging: str, root: str, work: str, run: str, key: str, res
         source = f"{staging}/{staged[name]}"
         target = f"{root}/{name}"
         fs.touch(f"{source}/{SUCCESS_MARKER}")
-        moved_aside = name in present
-        if moved_aside:
-            fs.rename(target, f"{retired}/{name}")
+        note = f"{work}/open/{run}/{name}"
+        if name in present:
+            fs.mkdirs(f"{note}/{REPLACES}")
+        else:
+            fs.mkdirs(note)
         try:
+            if name in present:
+                fs.rename(target, f"{retired}/{name}")
             fs.rename(source, target)
-        except OSError:
-            if moved_aside and not fs.exists(target):
-                fs.rename(f"{retired}/{name}", target)
+        except BaseException:  # errors of the file system come as exceptions of the JVM
+            _put_back(fs, root, work, run, name)
             raise
+        fs.delete_tree(note)
         return name
 
     with ThreadPoolExecutor(max_workers=max(1, min(publish_threads, len(staged)))) as pool:

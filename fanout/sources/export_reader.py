@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fanout.functions.literals import literal_table
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
-from fanout.sinks.export import side_dir
+from fanout.sinks.export import open_swaps, side_dir
 from fanout.sinks.hadoop_fs import Fs
 
 
@@ -28,9 +28,19 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 
 
 def slug_dirs(spark: SparkSession, root: str) -> list[str]:
-    """Published slug directories of ROOT (hidden names skipped)."""
+    """Published slugs of ROOT (hidden names skipped)."""
+    return sorted(slug_paths(spark, root))
+
+
+def slug_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each published slug lies: in ROOT, or in its old copy while a replacement is open."""
     fs = Fs(spark, root)
-    return [d for d in fs.list_dirs(root) if not d.startswith(("_", "."))]
+    root = fs.qualify(root)
+    paths = {name: f"{root}/{name}" for name in fs.list_dirs(root) if not name.startswith(("_", "."))}
+    for name, old in open_swaps(fs, side_dir(root)).items():
+        if fs.exists(old):
+            paths[name] = old
+    return paths
 
 
 def scan_export(spark: SparkSession, root: str, schema: StructType | str,
@@ -43,17 +53,14 @@ def scan_export(spark: SparkSession, root: str, schema: StructType | str,
     applies to filters on the partition columns.
     """
     st = _schema(spark, schema)
-    names = slug_dirs(spark, root)
-    if slugs is not None:
-        wanted = set(slugs)
-        names = [n for n in names if n in wanted]
-    if not names:
+    wanted = None if slugs is None else set(slugs)
+    paths = [path for name, path in sorted(slug_paths(spark, root).items()) if wanted is None or name in wanted]
+    if not paths:
         return literal_table(spark, [], st)
-    root = root.rstrip("/")
     d = resolve_dialect(dialect)
     return (spark.read.schema(st).options(**d.read_options)
             .option("ignoreInvalidPartitionPaths", "true")
-            .csv([f"{root}/{n}" for n in names]))
+            .csv(paths))
 
 
 def read_export(spark: SparkSession, root: str, schema: StructType | str,

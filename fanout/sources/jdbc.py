@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fanout.sources.splits import RangeSplit
 
 
+def quoted_name(spark: SparkSession, url: str, column: str) -> str:
+    """A column name quoted as the database of ``url`` expects; makes no connection."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
+
 def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
                split: RangeSplit | None = None, fetch_size: int | None = 10_000) -> DataFrame:
     """The whole table as one DataFrame: one task, or one task per range split.
@@ -28,7 +33,7 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
         props.setdefault("fetchsize", str(fetch_size))
     if split is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, predicates=split.predicates(), properties=props)
+    return spark.read.jdbc(url, table, predicates=split.predicates(quoted_name(spark, url, split.column)), properties=props)
 
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str],

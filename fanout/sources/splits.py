@@ -7,11 +7,9 @@ takes everything above, so every row is read exactly once whatever the bounds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,9 +46,17 @@ class RangeSplit:
         stride = self.upper // parts - self.lower // parts
         return [self.lower + i * stride for i in range(1, parts)]
 
-    def predicates(self) -> list[str]:
-        """One SQL ``WHERE`` condition per split; together they cover every row once."""
-        col = f"`{self.column}`" if not self.column.startswith('"') else self.column
+    def number(self) -> Column:
+        """The number of the split that a row belongs to, from 0."""
+        return sum((F.coalesce((F.col(self.column) >= cut).cast("int"), F.lit(0)) for cut in self.boundaries()), F.lit(0))
+
+    def predicates(self, quoted: str | None = None) -> list[str]:
+        """One SQL ``WHERE`` condition per split; together they cover every row once.
+
+        ``quoted`` is the column's name as the database quotes it; by default it
+        is quoted for Spark.
+        """
+        col = quoted or f"`{self.column}`"
         cuts = self.boundaries()
         if not cuts:
             return ["1 = 1"]
@@ -60,13 +66,12 @@ class RangeSplit:
         return preds
 
 
-def read_split(load: Callable[[], DataFrame], split: RangeSplit) -> DataFrame:
-    """Union of one filtered read per split of a source without native partitioning.
+def read_split(df: DataFrame, split: RangeSplit) -> DataFrame:
+    """The rows of ``df``, read in one scan and dealt out by the split they belong to.
 
-    Each filter reaches the source scan (``PushedFilters``), so on a store that
-    can skip by range each read touches only its range. For JDBC sources use
-    :func:`fanout.sources.jdbc.read_table`, which hands the same predicates to
-    the JDBC reader as one read with one task per split.
+    A split that is much larger than the others is spread over several tasks.
+    For JDBC sources use :func:`fanout.sources.jdbc.read_table`, where each split
+    is a query of its own.
     """
-    reads = [load().filter(pred) for pred in split.predicates()]
-    return reduce(lambda a, b: a.unionByName(b), reads)
+    dealt = df.withColumn("_split", split.number())
+    return dealt.hint("rebalance", "_split").drop("_split")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fanout.sinks.export import UnsafeSlugError, export_by_key, recover, side_dir
+from fanout.sinks.export import UnsafeSlugError, export_by_key, repair, side_dir
 from fanout.sinks.hadoop_fs import Fs
 from fanout.sources.export_reader import read_export
 
@@ -108,19 +108,74 @@ def test_stop_between_slugs_then_rerun_completes(spark, scratch):
     assert _content(spark, root) == sorted(second)
 
 
+def _stop_swap(spark, root, slug):
+    """Leave ``slug`` as a run does that stops after moving the old copy aside."""
+    fs = Fs(spark, root)
+    qualified = fs.qualify(root)
+    work, run = side_dir(qualified), "20990101T000000000000Z-stopped"
+    fs.mkdirs(f"{work}/open/{run}/{slug}/replaces")
+    fs.mkdirs(f"{work}/retired/{run}")
+    fs.rename(f"{qualified}/{slug}", f"{work}/retired/{run}/{slug}")
+    return fs, qualified
+
+
 def test_stop_between_the_two_renames_is_repaired(spark, scratch):
     root = f"{scratch}/root"
     _export(spark, root, FIRST)
-    fs = Fs(spark, root)
-    qualified = fs.qualify(root)
-    work = side_dir(qualified)
-    # Simulate a run that moved slug "a" aside and stopped before moving its successor in.
-    fs.mkdirs(f"{work}/retired/20990101T000000000000Z-stopped")
-    fs.rename(f"{qualified}/a", f"{work}/retired/20990101T000000000000Z-stopped/a")
-    assert recover(fs, qualified, work) == ["a"]
+    _stop_swap(spark, root, "a")
+    assert _content(spark, root) == sorted(FIRST)  # readers use the old copy meanwhile
+    assert repair(spark, root) == ["a"]
+    assert os.path.isdir(f"{root}/a") and _content(spark, root) == sorted(FIRST)
+    assert repair(spark, root) == []
+
+
+def test_half_copied_slug_is_restored(spark, scratch):
+    root = f"{scratch}/root"
+    _export(spark, root, FIRST)
+    fs, qualified = _stop_swap(spark, root, "a")
+    fs.touch(f"{qualified}/a/_SUCCESS")  # a partial copy can carry the marker
+    assert _content(spark, root) == sorted(FIRST)
+    _export(spark, root, [(9, "B", "b2")])
+    assert _content(spark, root) == sorted([r for r in FIRST if r[1] != "B"] + [(9, "B", "b2")])
+
+
+def test_slug_removed_on_purpose_stays_removed(spark, scratch):
+    root = f"{scratch}/root"
+    _export(spark, root, FIRST)
+    _export(spark, root, [(8, "A", "a3")])
+    os.rename(f"{root}/a", f"{scratch}/removed")
+    _export(spark, root, [(9, "B", "b2")])
+    assert [r for r in _content(spark, root) if r[1] == "A"] == []
+
+
+def test_failed_rename_leaves_the_old_slug_live(spark, scratch, monkeypatch):
+    root = f"{scratch}/root"
+    _export(spark, root, FIRST)
+    rename = Fs.rename
+
+    def fail(self, source, target):
+        if "/staging/" in source:
+            raise Stop("an error that is no OSError, made up for the test")
+        rename(self, source, target)
+
+    monkeypatch.setattr(Fs, "rename", fail)
+    with pytest.raises(Stop):
+        _export(spark, root, [(8, "A", "a3")])
+    assert sorted(os.listdir(root)) and os.path.isdir(f"{root}/a")
     assert _content(spark, root) == sorted(FIRST)
 
 
+@pytest.mark.parametrize("dialect", ["plain", "strict"])
+def test_rows_whose_only_file_column_is_null_are_kept(spark, scratch, dialect):
+    from fanout.sources.export_reader import read_export
+    rows = [("A", None), ("A", "x"), ("A", None)]
+    root = f"{scratch}/root"
+    result = export_by_key(spark.createDataFrame(rows, "g string, v string"), root, "g", ["g"], dialect=dialect)
+    back = read_export(spark, root, "v string, g string", dialect)
+    assert result.rows_written == 3
+    assert sorted((r.g, r.v or "") for r in back.collect()) == [("A", ""), ("A", ""), ("A", "x")]
+
+
 def test_failed_write_leaves_published_export_untouched(spark, scratch):
     root = f"{scratch}/root"
     _export(spark, root, FIRST)

@@ -23,19 +23,20 @@ class RecordingReader:
 
 
 class StubSession:
-    def __init__(self, row=None):
+    def __init__(self, row=None, context=None):
         self.read = RecordingReader(row)
+        self.sparkContext = context
 
 
-def test_split_read_passes_predicates_and_keeps_caller_properties():
-    session = StubSession()
+def test_split_read_passes_predicates_and_keeps_caller_properties(spark):
+    session = StubSession(context=spark.sparkContext)
     props = {"user": "u", "driver": "org.example.Driver"}
     # Placeholder connection details, made up for the test.
     assert read_table(session, "jdbc:example://db/shop", "restaurants", props,
                       split=RangeSplit("res_id", 0, 100, 4)) == "frame"
     url, table, predicates, properties = session.read.calls[0]
     assert (url, table) == ("jdbc:example://db/shop", "restaurants")
-    assert predicates == RangeSplit("res_id", 0, 100, 4).predicates()
+    assert predicates == RangeSplit("res_id", 0, 100, 4).predicates('"res_id"')
     assert properties == {"user": "u", "driver": "org.example.Driver", "fetchsize": "10000"}
     assert props == {"user": "u", "driver": "org.example.Driver"}
 
@@ -55,3 +56,10 @@ def test_bounds_are_computed_in_the_database():
     assert query.startswith("(SELECT MIN(res_id) AS lo, MAX(res_id) AS hi FROM restaurants)")
     empty = jdbc_bounds(StubSession(row={"lo": None, "hi": None}), "u", "t", "c", {}, 8)
     assert empty.predicates() == ["1 = 1"]
+
+
+def test_split_columns_are_quoted_for_the_database(spark):
+    for url, start in (("jdbc:mysql://db/shop", "`res_id` < 25"), ("jdbc:postgresql://db/shop", '"res_id" < 25')):
+        session = StubSession(context=spark.sparkContext)
+        read_table(session, url, "restaurants", {}, split=RangeSplit("res_id", 0, 100, 4))
+        assert session.read.calls[0][2][0].startswith(start)

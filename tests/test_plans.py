@@ -1,5 +1,7 @@
 """Physical plans: one scan per export, pruned reads, pushed filters, checked broadcasts."""
 
+import re
+
 from fanout.plans import jobs
 from fanout.plans.restaurants import classify
 from fanout.sources.tables import table
@@ -35,9 +37,19 @@ def test_single_state_reads_only_its_cities(spark, tables_root):
 
 
 def test_reconcile_shuffles_aggregates_not_rows(spark, tables_root):
-    df = jobs.rerun_scope(spark, f"{tables_root}/sf0.001")
-    plan = plan_text(df)
-    assert "HashAggregate" in plan
+    plan = plan_text(jobs.rerun_scope(spark, f"{tables_root}/sf0.001"))
+    exchanges = re.findall(r"Exchange hashpartitioning.*?\n(.*?)\n", plan)
+    assert exchanges and all("partial_count" in below for below in exchanges)
+
+
+def test_rule_hits_and_slug_guard_read_the_table_once(spark, tables_root):
+    for job in (jobs.rule_hits, jobs.slug_guard):
+        assert plan_text(job(spark, f"{tables_root}/sf0.001")).count("restaurants.parquet") == 1
+
+
+def test_reading_one_state_prunes_the_other_directories(spark, tables_root):
+    plan = plan_text(jobs.csv_partitioned(spark, f"{tables_root}/sf0.001").filter("State = 'Tamil Nadu'"))
+    assert "PartitionFilters: [isnotnull(State" in plan
 
 
 def test_inventory_aggregates_are_hash_based(spark, tables_root):

@@ -12,7 +12,7 @@ def test_split_covers_every_row_once(spark, lower, width, parts):
     rows = [(None,), (-1000,), (0,), (7,), (7,), (99,), (10**12,)] + [(i,) for i in range(-5, 120, 13)]
     df = spark.createDataFrame(rows, "res_id bigint")
     split = RangeSplit("res_id", lower, lower + width, parts)
-    got = sorted(read_split(lambda: df, split).collect(), key=lambda r: (r[0] is None, r[0] or 0))
+    got = sorted(read_split(df, split).collect(), key=lambda r: (r[0] is None, r[0] or 0))
     expected = sorted(df.collect(), key=lambda r: (r[0] is None, r[0] or 0))
     assert got == expected
 
@@ -24,11 +24,10 @@ def test_predicates_follow_the_stride():
     assert RangeSplit("id", 5, 5, 3).predicates() == ["1 = 1"]
 
 
-def test_filters_reach_the_parquet_scan(spark, tables_root):
+def test_all_splits_come_from_one_scan(spark, tables_root):
     from fanout.sources.tables import table
-    df = read_split(lambda: table(spark, f"{tables_root}/sf0.001", "restaurants"), RangeSplit("res_id", 0, 100, 2))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [LessThan(res_id,50)]" in plan or "LessThan(res_id,50)" in plan
+    df = read_split(table(spark, f"{tables_root}/sf0.001", "restaurants"), RangeSplit("res_id", 0, 100, 8))
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
 
 
 def test_spanning_split_follows_the_data(spark):
@@ -36,6 +35,6 @@ def test_spanning_split_follows_the_data(spark):
     split = RangeSplit.spanning(df, "res_id", 4)
     assert (split.lower, split.upper, split.parts) == (100, 261, 4)
     assert len(split.predicates()) == 4
-    assert sorted(read_split(lambda: df, split).collect(), key=str) == sorted(df.collect(), key=str)
+    assert sorted(read_split(df, split).collect(), key=str) == sorted(df.collect(), key=str)
     empty = spark.createDataFrame([(None,)], "res_id bigint")
     assert RangeSplit.spanning(empty, "res_id", 4).predicates() == ["1 = 1"]
