@@ -188,7 +188,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     pieces = document_pieces(docs, tokenizer_file, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    # Saved first: two Python steps in one task would need twice the workers, each with its own vocabulary.
+    return pack(saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+                      "document-pieces"), capacity)
 
 
 def document_packing(spark, tables_dir: str) -> DataFrame:
