@@ -159,7 +159,8 @@ def without_repeated_bytes(docs: DataFrame, length: int = MATCH_BYTES, doc_id: s
             .filter("classes > 1 OR recurs").select("key"))
     wanted = (found.select("row", "doc", "first").join(classes.join(keys, "key", "left_semi"), "row")
               .groupBy("doc").agg(F.collect_list(F.struct(*_CLASS, "first")).alias("wanted")))
-    parts = docs.filter(F.octet_length("text") >= length).join(wanted, "doc").select("text", "wanted").mapInArrow(
+    # The same columns as in the last join, so that Spark moves the texts once for both.
+    parts = docs.join(wanted, "doc").select("doc_id", "text", "wanted").mapInArrow(
         take, "key bigint, digest bigint, n bigint, part binary")
     repeats = (parts.repartition("key").sortWithinPartitions(*_CLASS)
                .mapInArrow(lambda batches: _shard_repeats(batches, length),
