@@ -211,9 +211,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, distance:
 
     marked = saved(source.mapInArrow(run, f"doc_id {id_type}, fingerprint bigint"), "fingerprints")
     linked = components(fingerprint_links(marked, distance)).withColumnRenamed("node", "fingerprint")
-    values = (marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(linked, "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = values.groupBy("root").agg(F.min("least").alias("component_id"))
+    values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(linked, "fingerprint", "left")
+                   .withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+    # Saved, so that Spark can split the join below where one group is very large.
+    smallest = saved(values.groupBy("root").agg(F.min("least").alias("component_id")), "groups")
     return marked.join(values.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
