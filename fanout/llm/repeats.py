@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanout.llm.common import blocks
+from fanout.llm.common import blocks, saved
 from fanout.sources.tables import table
 
 MIN_WORDS = 5
@@ -55,7 +55,9 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_words: int = MIN
 
     units = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("id IS NOT NULL")
              .mapInArrow(digest, f"id {id_type}, digest binary"))
-    first = units.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # Saved, so that Spark can split the join below where one unit is very frequent.
+    first = saved(units.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                  .filter("first < last"), "repeated-units")
     repeated = (units.join(first, "digest").filter("id > first").groupBy(F.col("id").alias("_repeated_in"))
                 .agg(F.collect_set("digest").alias("_repeated")))
 
