@@ -30,23 +30,43 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """``hashes`` of all words; text i has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """``hashes`` of all words; text i has those from ``bounds[i]`` to ``bounds[i + 1]``.
+
+    ``starts`` and ``ends`` are their places in the texts joined by one byte.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _split_unspaced(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words cut so that each character of Chinese, Japanese, Thai, Lao, Khmer and Burmese is one of its own."""
+    lead = np.flatnonzero((buffer >= 0xE0) & (buffer <= 0xE9))
+    first, second = buffer[lead], buffer[np.minimum(lead + 1, len(buffer) - 1)]
+    alone = lead[(first >= 0xE3) | (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+                 | (first == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))]
+    if not len(alone):
+        return starts, ends
+    cut = np.union1d(starts, np.setdiff1d(np.concatenate([alone, alone + 3]), ends))
+    return cut, np.minimum(ends[np.searchsorted(ends, cut, side="right")], np.append(cut[1:], len(buffer)))
 
 
-def split_words(texts: Sequence[bytes]) -> Words:
+def split_words(texts: Sequence[bytes], unspaced: bool = False) -> Words:
+    """The texts' words; with ``unspaced``, scripts written without spaces are cut into characters."""
     buffer = np.frombuffer(b" ".join([*texts, b""]).translate(_FOLD), np.uint8)
     inside = np.concatenate([[False], buffer != _SPACE, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if unspaced:
+        starts, ends = _split_unspaced(buffer, starts, ends)
     size = 1 << max(20, int(len(buffer)).bit_length())
     up, down = _powers(size)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(buffer * up[:len(buffer)], dtype=np.uint64)])
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     return Words(mixed((sums[ends] - sums[starts]) * down[starts]),
-                 np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)])))
+                 np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)])), starts, ends)
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:

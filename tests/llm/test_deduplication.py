@@ -70,6 +70,19 @@ def test_repeated_lines_stay_in_their_first_document(spark):
         assert text is None or "".join([*rebuilt, text[at:]]) == rows[i].text
 
 
+def test_shared_passages_are_removed_wherever_their_lines_break(spark):
+    passage = [f"p{i}" for i in range(60)]
+    own = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    texts = [f"{own[0]} {' '.join(passage)} {own[1]}",
+             f"{own[2]} {' '.join(passage[:25])}\n{' '.join(passage[25:])}, {own[3]}\nlast", "word " * 500, "word " * 700]
+    rows = {r.doc_id: r.text for r in without_repeats(_docs(spark, texts)).collect()}
+    left = rows[1].split()
+    assert rows[0] == texts[0] and rows[1].endswith("\nlast")
+    assert sum(w.strip(",") in passage for w in left) < 30
+    assert [w for w in left if w[0] in "cd"] == f"{own[2]} {own[3]}".split()
+    assert len(rows[2].split()) + len(rows[3].split()) < 100
+
+
 def test_suffix_array_and_common_prefixes():
     random = np.random.default_rng(2)
     for symbols in (1, 2, 4):
