@@ -21,7 +21,7 @@ from fanout.llm.common import blocks, mixed, saved, sliding, utf8
 from fanout.llm.words import split_words
 from fanout.sources.tables import table
 
-MIN_WORDS = 5
+MIN_CHARS = 9
 MIN_PASSAGE_WORDS = 16
 LINE = r"\n"
 PARAGRAPH = r"\n\s*\n"
@@ -30,14 +30,14 @@ _LONGEST = 32
 _WEIGHTS = mixed(np.arange(1, 2 * _LONGEST + 1, dtype=np.uint64)).reshape(2, -1) | np.uint64(1)
 
 
-def _units(text: str, separator: re.Pattern, min_words: int) -> list[tuple[int, int, bytes]]:
-    """Start, end and digest of each unit with enough words; the end includes the separator."""
+def _units(text: str, separator: re.Pattern, min_chars: int) -> list[tuple[int, int, bytes]]:
+    """Start, end and digest of each unit with enough characters; the end includes the separator."""
     found, start = [], 0
     ends = [(m.start(), m.end()) for m in separator.finditer(text)]
     for end, following in [*ends, (len(text), len(text))]:
-        words = text[start:end].lower().split()
-        if len(words) >= min_words:
-            found.append((start, following, hashlib.blake2b(" ".join(words).encode("utf-8"), digest_size=16).digest()))
+        unit = " ".join(text[start:end].lower().split())
+        if len(unit) >= min_chars:
+            found.append((start, following, hashlib.blake2b(unit.encode("utf-8"), digest_size=16).digest()))
         start = following
     return found
 
@@ -100,14 +100,14 @@ def _passages(text: str, chunks: _Chunks, elsewhere: set[bytes], min_words: int)
         begin, words = i + 1, 0
 
 
-def without_repeats(docs: DataFrame, separator: str = LINE, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
+def without_repeats(docs: DataFrame, separator: str = LINE, min_chars: int = MIN_CHARS, doc_id: str = "doc_id",
                     text: str = "text", removed: str = "removed", min_passage: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """The documents with repeated units and passages taken out of ``text``, and the spans taken in column ``removed``.
 
     Units are equal if they differ only in letter case and white space, passages
     also if they differ in ASCII punctuation. The first occurrence in the document
-    with the smallest ``doc_id`` stays, as do units of fewer than ``min_words``
-    words. Passages are found in whole chunks, at least ``min_passage`` words
+    with the smallest ``doc_id`` stays, as do units of fewer than ``min_chars``
+    characters. Passages are found in whole chunks, at least ``min_passage`` words
     of them in a row, so some words at either end of a passage stay. Spans are start and length in characters of
     the original text. Rows without ``doc_id`` lose only what repeats inside
     them; rows that share a ``doc_id`` count as one document, so each keeps what
@@ -119,7 +119,7 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_words: int = MIN
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            kept = [{*chunks.digests, *(unit[2] for unit in _units(t or "", pattern, min_words))}
+            kept = [{*chunks.digests, *(unit[2] for unit in _units(t or "", pattern, min_chars))}
                     for t, chunks in zip(batch.column("text").to_pylist(), _chunks(utf8(batch.column("text"))))]
             row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)),
@@ -140,7 +140,7 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_words: int = MIN
                                                   batch.column("_repeated").to_pylist()):
                 elsewhere = set(repeated_in or ())
                 found, seen = list(_passages(value or "", chunks, elsewhere, min_passage)), set(elsewhere)
-                for start, end, unit in _units(value or "", pattern, min_words):
+                for start, end, unit in _units(value or "", pattern, min_chars):
                     if unit in seen:
                         found.append((start, end))
                     seen.add(unit)

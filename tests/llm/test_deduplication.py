@@ -83,6 +83,12 @@ def test_shared_passages_are_removed_wherever_their_lines_break(spark):
     assert len(rows[2].split()) + len(rows[3].split()) < 100
 
 
+def test_repeated_lines_of_few_words_are_removed(spark):
+    lines = "Related articles", "版权所有，保留所有权利。"
+    texts = ["one\n" + "\n".join(lines), "\n".join(lines) + "\ntwo"]
+    assert sorted(r.text for r in without_repeats(_docs(spark, texts)).collect()) == sorted([texts[0], "two"])
+
+
 def test_suffix_array_and_common_prefixes():
     random = np.random.default_rng(2)
     for symbols in (1, 2, 4):
