@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each line in its earliest document only; lengths follow the new texts."""
+    """Keep each line and passage in its earliest document only; lengths follow the new texts."""
     kept = without_repeats(docs, removed="removed_spans").drop("removed_spans")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of a table folder; returns where each remaining piece was packed."""
+    """All stages over the documents of a table folder; returns the packed token ids of what remains."""
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), name)

@@ -186,13 +186,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = document_pieces(docs, tokenizer_file, capacity)
+    """Each piece of each document in its place: ``doc_id, piece, start, length, ids, sequence_id, offset``."""
     # Saved first: two Python steps in one task would need twice the workers, each with its own vocabulary.
-    return pack(saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                      "document-pieces"), capacity)
+    return pack(saved(document_pieces(docs, tokenizer_file, capacity), "document-pieces"), capacity)
 
 
 def document_packing(spark, tables_dir: str) -> DataFrame:
-    """All documents of a table folder packed into sequences of 2048 tokens."""
-    return packed_documents(table(spark, tables_dir, "documents"), default_tokenizer_file())
+    """All documents of a table folder packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = packed_documents(table(spark, tables_dir, "documents"), default_tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -81,6 +81,8 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, docs):
     for number, text in enumerate(ODD):
         pieces = sorted(by_document[number])
         assert sum(p[2] for p in pieces) == len(_plain_ids(text)) + 1
+        ids = b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == number), key=lambda r: r.piece))
+        assert np.frombuffer(ids, "<u4").tolist() == [*_plain_ids(text), 0]
         assert all(p[2] == 64 for p in pieces[1:]) and [p[1] for p in pieces] == [
             sum(q[2] for q in pieces[:i]) for i in range(len(pieces))]
     for places in by_sequence.values():
