@@ -18,6 +18,10 @@ from fanout.plans.jobs.exports import (
     PLAIN_CSV_OVERWRITE_SQL, plain_csv_overwrite, CSV_PARTITIONED_SQL, csv_partitioned,
     FANOUT_EXPORT_SQL, fanout_export, SCOPED_OVERWRITE_SQL, scoped_overwrite
 )
+from fanout.plans.jobs.merges import (
+    EXPORT_RETENTION_SQL, export_retention, REGIONAL_EXPORT_MERGE_SQL, regional_export_merge, REGIONAL_EXPORT_UNDO_SQL,
+    regional_export_undo
+)
 from fanout.plans.jobs.reruns import (
     RERUN_SCOPE_SQL, rerun_scope, RERUN_CHANGE_SUMMARY_SQL, rerun_change_summary,
     RERUN_SPLIT_RESTAURANTS_SQL, rerun_split_restaurants
@@ -61,5 +65,6 @@ __all__ = [
     "DERIVE_COLUMN_SQL", "derive_column", "VALUE_MAP_SQL", "value_map", "FILTER_EQUALS_SQL",
     "filter_equals", "SLUGIFY_SQL", "slugify", "DISTINCT_KEYS_SQL", "distinct_state_keys",
     "LISTING_MANIFEST_SQL", "listing_manifest", "INCOMPLETE_EXPORTS_SQL", "incomplete_exports",
-    "ExportStopped"
+    "EXPORT_RETENTION_SQL", "export_retention", "REGIONAL_EXPORT_MERGE_SQL", "regional_export_merge",
+    "REGIONAL_EXPORT_UNDO_SQL", "regional_export_undo", "ExportStopped"
 ]

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from fanout.functions.mapping import map_values
 from fanout.functions.rules import BUILTIN_STATE_RULES, DEFAULT_LABEL, RuleSet
-from fanout.functions.text import partition_readback, plain_csv_readback
 from fanout.operators.conform import conform, derive
 from fanout.operators.lookup import map_by_table
 from fanout.operators.reconcile import reconcile
-from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
+from fanout.sinks.csv import CsvDialect, as_read_back
 from fanout.sinks.export import ExportResult, export_by_key
+from fanout.sinks.partial import SlugOutcome, export_changed, merge_by_id
 from fanout.sources.export_reader import manifest, read_export
 
 # Source columns the export keeps, in order, and their published names.
@@ -51,7 +51,7 @@ def classify(source: DataFrame, rules: Rules = BUILTIN_STATE_RULES,
     """Conformed restaurant rows with ``State`` appended.
 
     Code-form rules become one CASE expression; a rule table
-    ``(priority, city, state)`` is applied by a size-checked broadcast join.
+    ``(priority, city, state)`` is applied by a join, which Spark broadcasts while the rules are small.
     Either way every source row is kept exactly once.
     """
     conformed = conform(source, RESTAURANT_COLUMNS)
@@ -66,6 +66,18 @@ def run_export(source: DataFrame, rules: Rules, root: str, dialect: str | CsvDia
     return export_by_key(classify(source, rules), root, KEY, PARTITION_BY, dialect, **export_options)
 
 
+def merge_restaurants(source: DataFrame, rules: Rules, root: str, dialect: str | CsvDialect = "plain",
+                      **export_options) -> ExportResult:
+    """Merge an extract into a published export by restaurant id, rewriting only the states whose rows change."""
+    return merge_by_id(classify(source, rules), root, "Restaurant_ID", KEY, PARTITION_BY, dialect, **export_options)
+
+
+def export_changed_restaurants(source: DataFrame, rules: Rules, root: str, dialect: str | CsvDialect = "plain",
+                               **export_options) -> list[SlugOutcome]:
+    """Export a full extract again, rewriting only the states whose rows changed."""
+    return export_changed(classify(source, rules), root, KEY, PARTITION_BY, dialect, **export_options)
+
+
 def read_restaurant_export(spark: SparkSession, root: str, dialect: str | CsvDialect = "plain",
                            slugs=None) -> DataFrame:
     """A restaurant export read back with its explicit schema."""
@@ -78,19 +90,8 @@ def restaurant_manifest(spark: SparkSession, root: str, dialect: str | CsvDialec
 
 
 def expected_readback(mapped: DataFrame, dialect: str | CsvDialect = "plain") -> DataFrame:
-    """Mapped rows as the export reads them back, with the dialect's known losses applied.
-
-    plain: file fields lose edge characters at or below U+0020 and empty
-    strings become null. strict: a file field holding the text ``\\N`` becomes
-    null. In both, an empty City becomes null (it shares the null directory).
-    """
-    strings = [c for c in FILE_COLUMNS if c != "Restaurant_ID"]
-    if resolve_dialect(dialect).name == "plain":
-        changed = {c: plain_csv_readback(c) for c in strings}
-    else:
-        changed = {c: F.when(F.col(c) == F.lit("\\N"), F.lit(None).cast("string")).otherwise(F.col(c))
-                   for c in strings}
-    return mapped.withColumns({**changed, "City": partition_readback("City")})
+    """Mapped rows as the export reads them back, with the dialect's known losses applied."""
+    return as_read_back(mapped, PARTITION_BY, dialect)
 
 
 def verify_export(source: DataFrame, rules: Rules, root: str, dialect: str | CsvDialect = "plain") -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fanout.functions.text import partition_readback, plain_csv_readback
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -81,3 +83,18 @@ def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain"
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def as_read_back(df: DataFrame, partition_by: tuple[str, ...] | list[str], dialect_name: str | CsvDialect = "plain") -> DataFrame:
+    """The rows as they read back once written, with the dialect's known losses applied.
+
+    plain: strings in files lose edge characters at or below U+0020, and empty
+    ones become null. strict: a string ``\\N`` in a file becomes null. In both,
+    an empty partition value becomes null (it shares the null directory).
+    """
+    strings = [name for name, kind in df.dtypes if kind == "string"]
+    if dialect(dialect_name).name == "plain":
+        in_file = plain_csv_readback
+    else:
+        in_file = lambda c: F.when(F.col(c) != F.lit("\\N"), F.col(c))
+    return df.withColumns({c: partition_readback(c) if c in partition_by else in_file(c) for c in strings})

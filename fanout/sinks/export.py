@@ -12,10 +12,11 @@ to a retired folder beside ROOT and the staged one takes its place. A rerun
 therefore replaces exactly the slugs present in its input, whole, and keeps
 every other slug. A reader of ``ROOT/*`` never sees a slug that mixes two runs.
 A run that stops with an error removes its staging folder; one killed outright
-leaves it beside ROOT, where readers never look. A note per slug is open
-from before its old copy moves aside until the new one is complete. While it is
-open, the library's readers use the old copy; after a stop, ``repair`` or the
-next run makes that copy live again.
+leaves it beside ROOT, where readers never look. Every change of a slug is on
+record (:mod:`fanout.sinks.run_record`) from before its old copy moves aside. Until
+the new one is complete, the library's readers use the old copy; after a stop,
+``repair`` or the next run makes that copy live again, and ``undo_last_run``
+withdraws a whole run.
 
 Renames are atomic on HDFS and local disks. Object stores rename by copying,
 so there a reader may see a slug directory while it is being copied.
@@ -23,21 +24,21 @@ so there a reader may see a slug directory while it is being copied.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fanout.functions.slug import python_slug_problem, slug
 from fanout.session import run_id as new_run_id
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect, write_csv
 from fanout.sinks.hadoop_fs import Fs, partition_value
+from fanout.sinks.run_record import CREATED, REMOVED, REPLACED, Change, put_back, recover, side_dir
 
 SLUG_COLUMN = "fanout_slug"
 SUCCESS_MARKER = "_SUCCESS"
-REPLACES = "replaces"  # in the note of a slug that had a live copy
 DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
 
 
@@ -52,66 +53,16 @@ class UnsafeSlugError(ValueError):
 
 @dataclass
 class ExportResult:
-    """What one export run did: its slugs, the rows it wrote, and slugs it repaired."""
+    """What one export run did: its slugs, those it removed, the rows it wrote, and slugs it repaired."""
 
     root: str
     run_id: str
     published: list[str] = field(default_factory=list)
+    removed: list[str] = field(default_factory=list)
     restored: list[str] = field(default_factory=list)
     rows_written: int = 0
 
 
-def side_dir(root: str) -> str:
-    """Default folder beside ROOT for staging and retired slugs: ``<parent>/.<name>.fanout``."""
-    trimmed = root.rstrip("/")
-    parent, _, name = trimmed.rpartition("/")
-    if not name:
-        raise ValueError(f"export root {root!r} has no name")
-    return f"{parent}/.{name}.fanout"
-
-
-def open_swaps(fs: Fs, work: str) -> dict[str, str]:
-    """Slugs whose replacement has begun but not ended, with the place of their old copy."""
-    return {name: f"{work}/retired/{run}/{name}"
-            for run, name in (path.rstrip("/").split("/")[-2:] for path in fs.glob_dirs(f"{work}/open/*/*"))}
-
-
-def recover(fs: Fs, root: str, work: str) -> list[str]:
-    """Undo the slug replacements that a stopped run left open: the old copy, if any, becomes live again.
-
-    What the stopped run had put in its place, whole or not, moves to
-    ``<work>/unfinished``. Slugs without an open note are left as they are, so
-    one that was removed on purpose stays removed.
-    """
-    restored: list[str] = []
-    for name, old in sorted(open_swaps(fs, work).items()):
-        _put_back(fs, root, work, old.split("/")[-2], name)
-        restored.append(name)
-    return restored
-
-
-def _put_back(fs: Fs, root: str, work: str, run: str, name: str) -> None:
-    """Make the old copy of a slug live again and close its note."""
-    old, target = f"{work}/retired/{run}/{name}", f"{root}/{name}"
-    unfinished = f"{work}/unfinished/{run}-{new_run_id()}"
-    replaced = fs.exists(old) or not fs.exists(f"{work}/open/{run}/{name}/{REPLACES}")
-    if replaced and fs.exists(target):
-        fs.mkdirs(unfinished)
-        fs.rename(target, f"{unfinished}/{name}")
-    if fs.exists(old):
-        fs.mkdirs(root)
-        fs.rename(old, target)
-    fs.mkdirs(f"{work}/closed/{run}")
-    fs.rename(f"{work}/open/{run}/{name}", f"{work}/closed/{run}/{name}")
-
-
-def repair(spark: SparkSession, root: str, work_dir: str | None = None) -> list[str]:
-    """Restore the slugs that a stopped export left half replaced, without a new export; returns their names."""
-    fs = Fs(spark, root)
-    root = fs.qualify(root)
-    return recover(fs, root, fs.qualify(work_dir) if work_dir else side_dir(root))
-
-
 def check_staged(fs: Fs, staging: str, key: str) -> dict[str, str]:
     """Map each safe slug to its staged directory, or raise for unsafe ones.
 
@@ -144,13 +95,14 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
                   max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
                   on_published: Callable[[str], None] | None = None,
                   publish_threads: int = 8, rebalance_partitions: int | None = None,
-                  on_staged: Callable[[str], None] | None = None) -> ExportResult:
+                  on_staged: Callable[[str], None] | None = None, owns: Collection[str] = ()) -> ExportResult:
     """Export ``df`` to ``ROOT/<slug of key>/`` partitioned by ``partition_by``, in one pass.
 
     ``key`` must be the first partition column. Rows are never deduplicated,
     validated or sorted. Null, empty, hidden, path-escaping and colliding slugs
     stop the run before anything is published. An empty input writes and
-    deletes nothing. ``on_staged`` is called with the staging folder once the
+    deletes nothing. ``owns`` names slugs that the run answers for: those without
+    a row in the input leave ROOT (their copies are kept like replaced ones). ``on_staged`` is called with the staging folder once the
     write has finished and before anything is checked or published;
     ``on_published`` is called with each slug once it is live.
     Slugs are published by ``publish_threads`` driver threads, since on object
@@ -183,7 +135,7 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
                   observation=(written, [F.count(F.lit(1)).alias("rows")]))
         if on_staged is not None:
             on_staged(staging)
-        _publish(fs, staging, root, work, run, key, result, on_published, publish_threads)
+        _publish(fs, staging, root, work, run, key, result, on_published, publish_threads, owns)
     finally:
         fs.delete_tree(staging)
     if result.published:
@@ -192,41 +144,39 @@ def export_by_key(df: DataFrame, root: str, key: str, partition_by: Sequence[str
 
 
 def _publish(fs: Fs, staging: str, root: str, work: str, run: str, key: str, result: ExportResult,
-             on_published: Callable[[str], None] | None, publish_threads: int) -> None:
+             on_published: Callable[[str], None] | None, publish_threads: int, owns: Collection[str]) -> None:
     """Check the staged slugs, then swap each into ROOT (old copy to the retired folder)."""
     staged = check_staged(fs, staging, key)
     if staged:
         fs.mkdirs(root)
     present = set(fs.list_dirs(root))
-    retired = f"{work}/retired/{run}"
-    if any(name in present for name in staged):
-        fs.mkdirs(retired)
+    removed = sorted(present.intersection(owns).difference(staged))
+    if removed or present.intersection(staged):
+        fs.mkdirs(f"{work}/retired/{run}")
 
     def publish(name: str) -> str:
-        source = f"{staging}/{staged[name]}"
         target = f"{root}/{name}"
-        fs.touch(f"{source}/{SUCCESS_MARKER}")
-        note = f"{work}/open/{run}/{name}"
-        if name in present:
-            fs.mkdirs(f"{note}/{REPLACES}")
-        else:
-            fs.mkdirs(note)
+        change = Change(work, "open", run, REMOVED if name in removed else REPLACED if name in present else CREATED, name)
+        if name in staged:
+            fs.touch(f"{staging}/{staged[name]}/{SUCCESS_MARKER}")
+        change.begin(fs)
         try:
             if name in present:
-                fs.rename(target, f"{retired}/{name}")
-            fs.rename(source, target)
+                fs.rename(target, change.old_copy)
+            if name in staged:
+                fs.rename(f"{staging}/{staged[name]}", target)
         except BaseException:  # errors of the file system come as exceptions of the JVM
-            _put_back(fs, root, work, run, name)
+            put_back(fs, root, change)
             raise
-        fs.delete_tree(note)
+        change.move_to(fs, "runs")
         return name
 
-    with ThreadPoolExecutor(max_workers=max(1, min(publish_threads, len(staged)))) as pool:
-        pending = {pool.submit(publish, name) for name in sorted(staged)}
+    with ThreadPoolExecutor(max_workers=max(1, min(publish_threads, len(staged) + len(removed)))) as pool:
+        pending = {pool.submit(publish, name) for name in [*sorted(staged), *removed]}
         try:
             for done in as_completed(pending):
                 name = done.result()
-                result.published.append(name)
+                (result.removed if name in removed else result.published).append(name)
                 if on_published is not None:
                     on_published(name)
         except BaseException:
@@ -234,3 +184,4 @@ def _publish(fs: Fs, staging: str, root: str, work: str, run: str, key: str, res
                 f.cancel()
             raise
     result.published.sort()
+    result.removed.sort()

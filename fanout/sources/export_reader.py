@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from fanout.functions.literals import literal_table
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
-from fanout.sinks.export import open_swaps, side_dir
 from fanout.sinks.hadoop_fs import Fs
+from fanout.sinks.run_record import CREATED, open_changes, recorded_runs, side_dir
 
 
 def _schema(spark: SparkSession, schema: StructType | str) -> StructType:
@@ -32,19 +32,25 @@ def slug_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(slug_paths(spark, root))
 
 
-def slug_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Where each published slug lies: in ROOT, or in its old copy while a replacement is open."""
+def slug_paths(spark: SparkSession, root: str, work_dir: str | None = None) -> dict[str, str]:
+    """Where each published slug lies: in ROOT, or in its old copy while a change of it is open.
+
+    A slug that is only being created is not there yet.
+    """
     fs = Fs(spark, root)
     root = fs.qualify(root)
     paths = {name: f"{root}/{name}" for name in fs.list_dirs(root) if not name.startswith(("_", "."))}
-    for name, old in open_swaps(fs, side_dir(root)).items():
-        if fs.exists(old):
-            paths[name] = old
+    for change in open_changes(fs, fs.qualify(work_dir) if work_dir else side_dir(root)):
+        if change.kind == CREATED:
+            paths.pop(change.slug, None)
+        elif fs.exists(change.old_copy):
+            paths[change.slug] = change.old_copy
     return paths
 
 
 def scan_export(spark: SparkSession, root: str, schema: StructType | str,
-                dialect: str | CsvDialect = "plain", slugs: Iterable[str] | None = None) -> DataFrame:
+                dialect: str | CsvDialect = "plain", slugs: Iterable[str] | None = None,
+                work_dir: str | None = None) -> DataFrame:
     """The raw file scan of an export, with partition columns typed by ``schema``.
 
     Keeping the partition columns in the explicit schema stops ``007`` from
@@ -54,7 +60,7 @@ def scan_export(spark: SparkSession, root: str, schema: StructType | str,
     """
     st = _schema(spark, schema)
     wanted = None if slugs is None else set(slugs)
-    paths = [path for name, path in sorted(slug_paths(spark, root).items()) if wanted is None or name in wanted]
+    paths = [path for name, path in sorted(slug_paths(spark, root, work_dir).items()) if wanted is None or name in wanted]
     if not paths:
         return literal_table(spark, [], st)
     d = resolve_dialect(dialect)
@@ -64,14 +70,17 @@ def scan_export(spark: SparkSession, root: str, schema: StructType | str,
 
 
 def read_export(spark: SparkSession, root: str, schema: StructType | str,
-                dialect: str | CsvDialect = "plain", slugs: Iterable[str] | None = None) -> DataFrame:
+                dialect: str | CsvDialect = "plain", slugs: Iterable[str] | None = None,
+                work_dir: str | None = None) -> DataFrame:
     """An export read back, columns in ``schema`` order (partition columns included)."""
     st = _schema(spark, schema)
-    return scan_export(spark, root, st, dialect, slugs).select(*[F.col(f"`{n}`") for n in st.fieldNames()])
+    return scan_export(spark, root, st, dialect, slugs, work_dir).select(*[F.col(f"`{n}`") for n in st.fieldNames()])
 
 
 def read_export_with_slug(spark: SparkSession, root: str, schema: StructType | str,
-                          partition_by: Sequence[str], dialect: str | CsvDialect = "plain") -> DataFrame:
+                          partition_by: Sequence[str], dialect: str | CsvDialect = "plain",
+                          slugs: Iterable[str] | None = None, work_dir: str | None = None,
+                          slug_column: str = "slug") -> DataFrame:
     """An export read back with a ``slug`` column: the slug directory each row's file sits in.
 
     The slug is the path segment above the ``partition_by`` directories of
@@ -79,11 +88,11 @@ def read_export_with_slug(spark: SparkSession, root: str, schema: StructType | s
     """
     st = _schema(spark, schema)
     columns = [F.col(f"`{n}`") for n in st.fieldNames()]
-    if not slug_dirs(spark, root):
-        return literal_table(spark, [], StructType(st.fields).add("slug", "string"))
+    if not set(slug_paths(spark, root, work_dir)).intersection(slug_dirs(spark, root) if slugs is None else slugs):
+        return literal_table(spark, [], StructType([*st.fields]).add(slug_column, "string"))
     path = F.split(F.col("_metadata.file_path"), "/")
-    return scan_export(spark, root, st, dialect).select(
-        *columns, F.element_at(path, -(len(partition_by) + 2)).alias("slug"))
+    return scan_export(spark, root, st, dialect, slugs, work_dir).select(
+        *columns, F.element_at(path, -(len(partition_by) + 2)).alias(slug_column))
 
 
 def manifest(spark: SparkSession, root: str, schema: StructType | str,
@@ -126,3 +135,25 @@ def retired_copies(spark: SparkSession, root: str, work_dir: str | None = None)
     return (files.groupBy(F.element_at(relative, 1).alias("run"), F.element_at(relative, 2).alias("slug"))
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes")))
 
+
+def retention(spark: SparkSession, root: str, schema: StructType | str, partition_by: Sequence[str],
+              dialect: str | CsvDialect = "plain", work_dir: str | None = None) -> DataFrame:
+    """Old copies kept beside ROOT, read as data: ``run, slug, n_rows, n_files, n_bytes``.
+
+    ``run`` numbers the runs on record from 1; withdrawn runs don't count, and
+    the copies they had set aside are live again. One scan counts the rows per file.
+    """
+    fs = Fs(spark, root)
+    work = fs.qualify(work_dir) if work_dir else side_dir(fs.qualify(root))
+    numbers = [(run, number) for number, run in enumerate(recorded_runs(fs, work), 1)]
+    paths = [f"{work}/retired/{run}" for run, _ in numbers if fs.list_dirs(f"{work}/retired/{run}")]
+    if not paths:
+        return literal_table(spark, [], "run bigint, slug string, n_rows bigint, n_files bigint, n_bytes bigint")
+    in_files = StructType([field for field in _schema(spark, schema) if field.name not in partition_by])
+    scan = spark.read.schema(in_files).options(**resolve_dialect(dialect).read_options).option("recursiveFileLookup", "true").csv(paths)
+    per_file = (scan.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+                .groupBy("file").agg(F.count("*").alias("rows"), F.max("size").alias("size")))
+    place = F.split(F.substring_index("file", "/retired/", -1), "/")
+    return (per_file.select(F.element_at(place, 1).alias("run_id"), F.element_at(place, 2).alias("slug"), "rows", "size")
+            .join(literal_table(spark, numbers, "run_id string, run bigint"), "run_id")  # one row per run
+            .groupBy("run", "slug").agg(F.sum("rows").alias("n_rows"), F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")))

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from fanout.sinks.export import UnsafeSlugError, export_by_key, repair, side_dir
+from fanout.sinks.export import UnsafeSlugError, export_by_key
 from fanout.sinks.hadoop_fs import Fs
+from fanout.sinks.run_record import repair, side_dir
 from fanout.sources.export_reader import read_export
 
 SCHEMA = "i int, g string, h string"
@@ -113,7 +114,7 @@ def _stop_swap(spark, root, slug):
     fs = Fs(spark, root)
     qualified = fs.qualify(root)
     work, run = side_dir(qualified), "20990101T000000000000Z-stopped"
-    fs.mkdirs(f"{work}/open/{run}/{slug}/replaces")
+    fs.mkdirs(f"{work}/open/{run}/replaced/{slug}")
     fs.mkdirs(f"{work}/retired/{run}")
     fs.rename(f"{qualified}/{slug}", f"{work}/retired/{run}/{slug}")
     return fs, qualified

@@ -42,6 +42,8 @@ JOBS_WITH_SQL = [
     ("csv_partitioned", jobs.CSV_PARTITIONED_SQL),
     ("fanout_export", jobs.FANOUT_EXPORT_SQL),
     ("scoped_overwrite", jobs.SCOPED_OVERWRITE_SQL),
+    ("regional_export_merge", jobs.REGIONAL_EXPORT_MERGE_SQL),
+    ("regional_export_undo", jobs.REGIONAL_EXPORT_UNDO_SQL),
 ]
 
 
@@ -63,3 +65,10 @@ def test_export_manifest_counts_rows_per_partition(spark, tables_root):
     _, expected = duckdb_rows(tables_dir, jobs.EXPORT_MANIFEST_SQL)
     assert [r[:3] for r in got] == expected
     assert all(r[3] >= 1 and r[4] > 0 for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_retention_counts_rows_per_copy(spark, tables_root, folder):
+    got = rows_of(jobs.export_retention(spark, f"{tables_root}/{folder}"))
+    _, expected = duckdb_rows(f"{tables_root}/{folder}", jobs.EXPORT_RETENTION_SQL)
+    assert [r[:3] for r in got] == expected and all(r[3] >= 1 and r[4] > 0 for r in got)
