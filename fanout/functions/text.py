@@ -21,9 +21,14 @@ def has_edge_control(column: str | Column) -> Column:
     return _c(column).rlike(_EDGE_CONTROL)
 
 
+def trim_edges(column: str | Column) -> Column:
+    """The value without characters at or below U+0020 at its edges."""
+    return F.regexp_replace(_c(column), _EDGE_CONTROL_RUN, "")
+
+
 def plain_csv_readback(column: str | Column) -> Column:
     """The value a plain-dialect CSV field reads back as: edges trimmed, empty to null."""
-    trimmed = F.regexp_replace(_c(column), _EDGE_CONTROL_RUN, "")
+    trimmed = trim_edges(column)
     return F.when(trimmed == F.lit(""), F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -1,5 +1,5 @@
 """Profiles that guide rules and guard exports: unmapped values, near misses,
-unsafe slugs, plain-CSV losses and repeated rows."""
+unsafe slugs, plain-CSV losses, repeated rows and list items."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from fanout.functions.fingerprint import row_hashes
 from fanout.functions.literals import literal_table
 from fanout.functions.rules import RuleSet, first_match
 from fanout.functions.slug import slug, slug_problem
-from fanout.functions.text import fold_case_and_space, has_edge_control
+from fanout.functions.text import fold_case_and_space, has_edge_control, trim_edges
 
 
 def unmatched(column: str | Column, rules: RuleSet) -> Column:
@@ -120,3 +120,15 @@ def repeated_rows(df: DataFrame, key: str, id_column: str, columns: Sequence[str
         F.sum("_versions").cast("bigint").alias("n_distinct_rows"),
         (F.sum("_rows") - F.sum("_versions")).cast("bigint").alias("n_repeated_rows"),
         F.count_if(F.col("_id").isNotNull() & (F.col("_versions") > 1)).cast("bigint").alias("n_ids_with_versions"))
+
+
+def carriers_per_item(df: DataFrame, group: str, items: str, carrier: str) -> DataFrame:
+    """Distinct non-null ``carrier`` ids per group and item of a comma-separated list: ``n_carriers``.
+
+    Items lose edge characters at or below U+0020; ones then empty don't count.
+    The distinct (group, item, carrier) rows are found first, so a large group is
+    counted in parts.
+    """
+    rows = df.filter(F.col(carrier).isNotNull()).select(group, carrier, F.explode(F.split(items, ",")).alias("item"))
+    rows = rows.withColumn("item", trim_edges("item")).filter("item <> ''").distinct()
+    return rows.groupBy(group, "item").agg(F.count("*").alias("n_carriers"))

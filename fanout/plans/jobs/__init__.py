@@ -28,12 +28,13 @@ from fanout.plans.jobs.reruns import (
 )
 from fanout.plans.jobs.rules import (
     VALUE_MAP_LOOKUP_SQL, value_map_lookup, RULE_LOOKUP_SQL, rule_lookup, RULE_SHADOWING_SQL,
-    rule_shadowing, RULE_HITS_SQL, rule_hits
+    rule_shadowing, RULE_HITS_SQL, rule_hits, CITY_MISSPELLINGS_SQL, city_misspellings, RULE_CHANGE_IMPACT_SQL,
+    rule_change_impact, RULE_PROPOSALS_SQL, rule_proposals
 )
 from fanout.plans.jobs.profiles import (
     UNMAPPED_CITY_REPORT_SQL, unmapped_city_report, CITY_NEAR_MISSES_SQL, city_near_misses,
     SLUG_GUARD_SQL, slug_guard, DISTINCT_STATES_SQL, distinct_states, DUPLICATE_LISTINGS_SQL,
-    duplicate_listings, PLAIN_CSV_LOSSES_SQL, plain_csv_losses
+    duplicate_listings, PLAIN_CSV_LOSSES_SQL, plain_csv_losses, CUISINES_BY_STATE_SQL, cuisines_by_state
 )
 from fanout.plans.jobs.tables import (
     RESTAURANTS_IN_CITIES_SQL, restaurants_in_cities, SOURCE_SNAPSHOT_SQL, source_snapshot,
@@ -66,5 +67,7 @@ __all__ = [
     "filter_equals", "SLUGIFY_SQL", "slugify", "DISTINCT_KEYS_SQL", "distinct_state_keys",
     "LISTING_MANIFEST_SQL", "listing_manifest", "INCOMPLETE_EXPORTS_SQL", "incomplete_exports",
     "EXPORT_RETENTION_SQL", "export_retention", "REGIONAL_EXPORT_MERGE_SQL", "regional_export_merge",
-    "REGIONAL_EXPORT_UNDO_SQL", "regional_export_undo", "ExportStopped"
+    "REGIONAL_EXPORT_UNDO_SQL", "regional_export_undo", "CITY_MISSPELLINGS_SQL", "city_misspellings",
+    "CUISINES_BY_STATE_SQL", "cuisines_by_state", "RULE_CHANGE_IMPACT_SQL", "rule_change_impact",
+    "RULE_PROPOSALS_SQL", "rule_proposals", "ExportStopped"
 ]

@@ -8,7 +8,7 @@ from fanout.functions.rules import BUILTIN_STATE_RULES
 from fanout.functions.slug import slug
 from fanout.operators.conform import count_by
 from fanout.operators.profile import (
-    csv_losses, near_misses, repeated_rows, slug_guard as slug_guard_of, unmapped_values
+    carriers_per_item, csv_losses, near_misses, repeated_rows, slug_guard as slug_guard_of, unmapped_values
 )
 from fanout.plans import sql
 from fanout.plans.jobs.common import mapped_restaurants, PRELUDE, RESTAURANTS
@@ -101,3 +101,15 @@ def plain_csv_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = table(spark, tables_dir, RESTAURANTS)
     file_sources = [src_name for src_name, out in RESTAURANT_COLUMNS.items() if out in FILE_COLUMNS]
     return csv_losses(src, file_sources, ["city"])
+
+
+CUISINES_BY_STATE_SQL = (
+    f"{PRELUDE}, i AS (SELECT State, Restaurant_ID, regexp_replace(unnest(string_split(Cuisines, ',')), "
+    "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS cuisine FROM mapped WHERE Restaurant_ID IS NOT NULL) "
+    "SELECT State, cuisine, count(DISTINCT Restaurant_ID) AS n_restaurants FROM i WHERE cuisine <> '' GROUP BY ALL")
+
+
+def cuisines_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct restaurants that serve each cuisine in each state."""
+    found = carriers_per_item(mapped_restaurants(spark, tables_dir), KEY, "Cuisines", "Restaurant_ID")
+    return found.withColumnsRenamed({"item": "cuisine", "n_carriers": "n_restaurants"})

@@ -44,6 +44,10 @@ JOBS_WITH_SQL = [
     ("scoped_overwrite", jobs.SCOPED_OVERWRITE_SQL),
     ("regional_export_merge", jobs.REGIONAL_EXPORT_MERGE_SQL),
     ("regional_export_undo", jobs.REGIONAL_EXPORT_UNDO_SQL),
+    ("rule_proposals", jobs.RULE_PROPOSALS_SQL),
+    ("cuisines_by_state", jobs.CUISINES_BY_STATE_SQL),
+    ("city_misspellings", jobs.CITY_MISSPELLINGS_SQL),
+    ("rule_change_impact", jobs.RULE_CHANGE_IMPACT_SQL),
 ]
 
 
