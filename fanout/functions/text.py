@@ -41,3 +41,8 @@ def partition_readback(column: str | Column) -> Column:
 def fold_case_and_space(column: str | Column) -> Column:
     """Lower-case a value after removing surrounding spaces, tabs and line breaks."""
     return F.lower(F.regexp_replace(_c(column), _EDGE_WHITESPACE_RUN, ""))
+
+
+def decoded_path(column: str | Column) -> Column:
+    """A path or partition value without its %XX escapes (a plus sign stands for itself)."""
+    return F.url_decode(F.replace(_c(column), F.lit("+"), F.lit("%2B")))

@@ -53,7 +53,7 @@ def dialect(name_or_dialect: str | CsvDialect) -> CsvDialect:
 def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain",
               partition_by: tuple[str, ...] | list[str] = (), mode: str = "overwrite",
               max_records_per_file: int | None = None, rebalance_partitions: int | None = None,
-              observation: tuple[Observation, list[Column]] | None = None) -> None:
+              observation: tuple[Observation, list[Column]] | None = None, one_file_each: int | None = None) -> None:
     """Write ``df`` as CSV at ``path``, replacing what was there by default.
 
     With ``partition_by`` the rows go into nested ``column=value`` directories
@@ -63,14 +63,17 @@ def write_csv(df: DataFrame, path: str, dialect_name: str | CsvDialect = "plain"
     the width of that shuffle; by default it is ``spark.sql.shuffle.partitions``.
     ``observation`` attaches metrics to the rows as they are written: after
     the shuffle, in the write's own tasks, so a re-run map stage never counts
-    rows twice.
+    rows twice. ``one_file_each``, the number of directories, writes each by one
+    task instead; its rows must be few enough for that.
     """
     d = dialect(dialect_name)
     in_files = [c for c in df.columns if c not in partition_by]
     if d is DIALECTS["plain"] and len(in_files) == 1:
         # A lone null would be a blank line, which readers skip; an empty string is quoted and reads back as null.
         df = df.withColumn(in_files[0], F.coalesce(F.col(f"`{in_files[0]}`").cast("string"), F.lit("")))
-    if partition_by:
+    if one_file_each:
+        writer_df = df.repartition(one_file_each, *partition_by)
+    elif partition_by:
         hint_args = ([rebalance_partitions] if rebalance_partitions else []) + list(partition_by)
         writer_df = df.hint("rebalance", *hint_args)
     else:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from fanout.session import run_id as new_run_id
+from fanout.sinks.file_merges import finish_merges
 from fanout.sinks.hadoop_fs import Fs
 
 CREATED, REPLACED, REMOVED = "created", "replaced", "removed"
@@ -93,8 +94,9 @@ def recover(fs: Fs, root: str, work: str) -> list[str]:
     """Undo the changes that a stopped run or a stopped withdrawal left open; returns their slugs.
 
     Slugs without an open change are left as they are, so one that was removed
-    on purpose stays removed.
+    on purpose stays removed. File merges that stopped half-way are ended as well.
     """
+    finish_merges(fs, root, work)
     changes = sorted(open_changes(fs, work), key=lambda change: change.slug)
     for change in changes:
         put_back(fs, root, change)

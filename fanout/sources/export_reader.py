@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fanout.functions.literals import literal_table
+from fanout.functions.text import decoded_path
 from fanout.sinks.csv import CsvDialect, dialect as resolve_dialect
+from fanout.sinks.file_merges import skipped_files
 from fanout.sinks.hadoop_fs import Fs
 from fanout.sinks.run_record import CREATED, open_changes, recorded_runs, side_dir
 
@@ -64,9 +66,12 @@ def scan_export(spark: SparkSession, root: str, schema: StructType | str,
     if not paths:
         return literal_table(spark, [], st)
     d = resolve_dialect(dialect)
-    return (spark.read.schema(st).options(**d.read_options)
-            .option("ignoreInvalidPartitionPaths", "true")
-            .csv(paths))
+    scan = spark.read.schema(st).options(**d.read_options).option("ignoreInvalidPartitionPaths", "true").csv(paths)
+    fs = Fs(spark, root)
+    skipped = skipped_files(fs, fs.qualify(work_dir) if work_dir else side_dir(fs.qualify(root)))
+    if skipped:  # while small files are being merged
+        scan = scan.filter(~decoded_path("_metadata.file_path").isin([f"{fs.qualify(root)}/{name}" for name in skipped]))
+    return scan
 
 
 def read_export(spark: SparkSession, root: str, schema: StructType | str,

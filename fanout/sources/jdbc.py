@@ -43,7 +43,8 @@ def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str, properti
     The aggregate runs inside the database as a subquery, so only one row
     crosses the connection; an empty or all-null column gives one split.
     """
-    bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) fanout_bounds"
+    name = quoted_name(spark, url, column)
+    bounds = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) fanout_bounds"
     row = spark.read.jdbc(url, bounds, properties=dict(properties)).first()
     if row is None or row["lo"] is None:
         return RangeSplit(column, 0, 0, 1)

@@ -48,13 +48,13 @@ def test_unsplit_read_is_one_task():
     assert session.read.calls[0][3] == {"fetchsize": "500"}
 
 
-def test_bounds_are_computed_in_the_database():
-    session = StubSession(row={"lo": 18_000_000, "hi": 18_069_999})
+def test_bounds_are_computed_in_the_database(spark):
+    session = StubSession(row={"lo": 18_000_000, "hi": 18_069_999}, context=spark.sparkContext)
     split = jdbc_bounds(session, "jdbc:example://db/shop", "restaurants", "res_id", {}, 8)
     assert (split.lower, split.upper, split.parts) == (18_000_000, 18_070_000, 8)
     query = session.read.calls[0][1]
-    assert query.startswith("(SELECT MIN(res_id) AS lo, MAX(res_id) AS hi FROM restaurants)")
-    empty = jdbc_bounds(StubSession(row={"lo": None, "hi": None}), "u", "t", "c", {}, 8)
+    assert query.startswith('(SELECT MIN("res_id") AS lo, MAX("res_id") AS hi FROM restaurants)')
+    empty = jdbc_bounds(StubSession(row={"lo": None, "hi": None}, context=spark.sparkContext), "jdbc:example:t", "t", "c", {}, 8)
     assert empty.predicates() == ["1 = 1"]
 
 
