@@ -20,10 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanout.llm.common import blocks
 from fanout.llm.tokens import broadcast_tokenizer, default_tokenizer_file
 from fanout.sources.tables import table
 
 WORDS_KEPT = 500_000
+IDS_AT_ONCE = 500_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -179,8 +181,11 @@ def token_ids(text: str | Column, vocabulary: Broadcast) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = _byte_pairs(vocabulary.value).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+        done = [pa.array([], pa.list_(pa.int32()))]
+        for block in blocks([pa.record_batch([texts], ["text"])], "text"):
+            ids, bounds = _byte_pairs(vocabulary.value).encode(block.column("text").to_pylist())
+            done.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
+        return pa.concat_arrays(done)
 
     return encode(text)
 
@@ -189,9 +194,14 @@ def token_text(ids: str | Column, vocabulary: Broadcast) -> Column:
     """The text of token ids, special tokens included; of a null array, an empty text."""
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        lengths = arrays.value_lengths().to_numpy(zero_copy_only=False)
-        flat = arrays.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        return pa.array(_byte_pairs(vocabulary.value).decode(flat, np.concatenate([[0], np.cumsum(lengths)])), pa.string())
+        bounds = np.concatenate([[0], np.cumsum(arrays.value_lengths().to_numpy(zero_copy_only=False))])
+        ids, texts, first = arrays.flatten().fill_null(-1), [pa.array([], pa.string())], 0
+        while first < len(arrays):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + IDS_AT_ONCE)) - 1)
+            some = ids[bounds[first]:bounds[last]].to_numpy().astype(np.int64)
+            texts.append(pa.array(_byte_pairs(vocabulary.value).decode(some, bounds[first:last + 1] - bounds[first]), pa.string()))
+            first = last
+        return pa.concat_arrays(texts)
 
     # Spark would compute ids that come from a Python function twice, if they went straight into the next one.
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
