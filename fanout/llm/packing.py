@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fanout.llm.common import blocks, saved, utf8
 from fanout.llm.tokens import END_OF_DOCUMENT, broadcast_tokenizer, default_tokenizer_file, encoder
@@ -26,23 +27,42 @@ CAPACITY = 2048
 _RANKS = 1 << 44
 
 
-def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, doc_id: str = "doc_id",
-                    text: str = "text", end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """Token ids of every document with ``end_id`` appended, cut where longer than ``capacity``.
+class _Ranks:
+    """Numbers a task's pieces among those of the same length, batch by batch."""
 
-    Returns ``doc_id, piece, start, length, ids``; ids are unsigned 32-bit
-    little-endian. All pieces of a cut document but the first are full. A null
-    or empty text is one piece that holds only ``end_id``; repeated rows are
-    separate documents.
+    def __init__(self, capacity: int):
+        self._seen = np.zeros(capacity + 1, np.int64)
+
+    def columns(self, lengths: np.ndarray) -> list[pa.Array]:
+        """The task's number and each piece's rank."""
+        order = np.argsort(lengths, kind="stable")
+        values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        rank = np.empty(len(lengths), np.int64)
+        rank[order] = np.arange(len(lengths)) + np.repeat(self._seen[values] - first, counts)
+        self._seen[values] += counts
+        return [pa.array(np.full(len(rank), TaskContext.get().partitionId(), np.int64)), pa.array(rank)]
+
+
+_RANK_COLUMNS = "task bigint, rank bigint"
+
+
+def _document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, doc_id: str = "doc_id", text: str = "text",
+                     end_id: int = END_OF_DOCUMENT) -> DataFrame:
+    """Token ids of every document with ``end_id`` appended, cut where longer than ``capacity``, and ranked.
+
+    Returns ``doc_id, piece, start, length, ids, task, rank``. Ids take 16 bits
+    each in a piece without larger ones, else 32.
     """
     vocabulary = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = _Ranks(capacity)
         for batch in blocks(batches, "text"):
             ids, bounds = encoder(vocabulary.value).encode([t.decode() for t in utf8(batch.column("text"))])
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            ids = np.insert(ids, bounds[1:], end_id)
+            ids = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
             bounds = bounds + np.arange(len(bounds))
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)
@@ -53,10 +73,16 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
                  pa.array(end - start),
-                 pa.array([ids[a:b].tobytes() for a, b in zip(bounds[row] + start, bounds[row] + end)], pa.binary())],
-                ["doc_id", "piece", "start", "length", "ids"])
+                 pa.array([ids[a:b].tobytes() for a, b in zip(bounds[row] + start, bounds[row] + end)], pa.binary()),
+                 *ranks.columns(end - start)], ["doc_id", "piece", "start", "length", "ids", "task", "rank"])
+
+    return source.mapInArrow(run, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary, {_RANK_COLUMNS}")
+
 
-    return source.mapInArrow(run, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")
+def _widened(ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Ids of all pieces as 32-bit numbers."""
+    return pa.array([value if len(value) == 4 * n else np.frombuffer(value, "<u2").astype("<u4").tobytes()
+                     for value, n in zip(ids.to_pylist(), lengths.tolist())], pa.binary())
 
 
 class _Stock:
@@ -139,6 +165,30 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 3).T
 
 
+def _placed(numbered: DataFrame, capacity: int) -> DataFrame:
+    """Replace ``task, rank`` of written rows by ``sequence_id, offset``; 16-bit ``ids``, if any, are widened."""
+    per_task = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+    counts = np.zeros(capacity + 1, np.int64)
+    for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
+        counts[row.length] = row.n
+    keys, sequences, offsets = _places(packing_plan(counts))
+    names = [c for c in numbered.columns if c not in ("task", "rank")]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            key = lengths * _RANKS + batch.column("rank").to_numpy()
+            at = np.searchsorted(keys, key, side="right") - 1
+            columns = [_widened(batch.column(c), lengths) if c == "ids" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequences[at] + key - keys[at]), pa.array(offsets[at])],
+                                             [*names, "sequence_id", "offset"])
+
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    ranked = numbered.join(firsts, ["length", "task"]).select(*names, (F.col("rank") + F.col("first")).alias("rank"))
+    return ranked.mapInArrow(place, StructType([*numbered.select(names).schema]).add("sequence_id", "long").add("offset", "long"))
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset``: each piece's sequence and its place there, gapless from 0.
 
@@ -149,46 +199,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
                          .alias("row"), F.col(length).cast("long").alias("length"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        ranks = _Ranks(capacity)
         for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            rank = np.empty(len(lengths), np.int64)
-            rank[order] = np.arange(len(lengths)) + np.repeat(seen[values] - first, counts)
-            seen[values] += counts
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(rank), task)), pa.array(rank)],
+            yield pa.RecordBatch.from_arrays([*batch.columns, *ranks.columns(batch.column("length").to_numpy())],
                                              ["row", "length", "task", "rank"])
 
     # Ranks count within a task; they hold because the table is written once.
-    numbered = saved(rows.mapInArrow(number, rows.withColumns({"task": F.lit(0).cast("long"),
-                                                               "rank": F.lit(0).cast("long")}).schema), "pieces")
-    per_task = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
-        counts[row.length] = row.n
-    keys, sequences, offsets = _places(packing_plan(counts))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = batch.column("length").to_numpy() * _RANKS + batch.column("rank").to_numpy()
-            at = np.searchsorted(keys, key, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(sequences[at] + key - keys[at]), pa.array(offsets[at])],
-                ["row", "sequence_id", "offset"])
-
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    ranked = numbered.join(firsts, ["length", "task"]).select("row", "length", (F.col("rank") + F.col("first")).alias("rank"))
-    placed = ranked.mapInArrow(place, numbered.select("row", F.col("task").alias("sequence_id"),
-                                                      F.col("rank").alias("offset")).schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    numbered = saved(rows.mapInArrow(number, StructType([*rows.schema]).add("task", "long").add("rank", "long")), "pieces")
+    return _placed(numbered, capacity).select("row.*", "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Each piece of each document in its place: ``doc_id, piece, start, length, ids, sequence_id, offset``."""
-    # Saved first: two Python steps in one task would need twice the workers, each with its own vocabulary.
-    return pack(saved(document_pieces(docs, tokenizer_file, capacity), "document-pieces"), capacity)
+    """Each piece of each document in its place: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+
+    Every document gets an end id. All pieces of a cut document but the first are
+    full. ``ids`` are unsigned 32-bit little-endian. A null or empty text is one piece
+    that holds only the end id; repeated rows are separate documents.
+    """
+    return _placed(saved(_document_pieces(docs, tokenizer_file, capacity), "document-pieces"), capacity)
 
 
 def document_packing(spark, tables_dir: str) -> DataFrame:

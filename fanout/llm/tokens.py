@@ -3,7 +3,8 @@
 A space that follows a character other than white space always starts a new
 token, and a single line break is a token of its own. A text is cut there, and
 every distinct piece is encoded once. The ids equal those of encoding the whole
-text; most pieces repeat, which makes this several times faster.
+text; most pieces repeat, which makes this several times faster. Strings of
+special tokens in a text become those tokens, as by the library's own settings.
 """
 
 from __future__ import annotations
@@ -76,7 +77,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._known = _PieceIds()
         self._ids = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
