@@ -3,7 +3,9 @@
 Of every run of neighbouring word shingles, winnowing keeps the one with the
 smallest hash. Two texts that share a span of ``window`` words keep a common
 shingle inside it, so documents and benchmark items first meet on these few
-hashes. Around each common hash, all spans of ``window`` words are then compared.
+hashes. All spans of ``window`` words around such a meeting are then joined with
+the items' spans, so a phrase that many texts hold brings no pair together unless
+a whole span is shared.
 """
 
 from __future__ import annotations
@@ -44,62 +46,61 @@ def _grid(length: int, window: int) -> tuple[int, int]:
     return width, width  # a shorter item is found by any one of its shingles, so documents keep all of that width
 
 
-def _item_anchors(words: np.ndarray, window: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Width, span, hash and surrounding words of each kept shingle of an item."""
-    if not len(words):
-        return
+def _anchors(words: np.ndarray, window: int) -> tuple[int, int, np.ndarray]:
+    """Width, span and hashes of the shingles by which an item is found."""
     width, span = _grid(len(words), window)
-    at, hashes = winnow(words, width, span)
-    if len(words) < window:
-        least = int(np.argmin(hashes))
-        yield width, span, int(hashes[least]), words
-        return
-    for position, value in zip(at.tolist(), hashes.tolist()):
-        yield width, span, value, words[max(0, position + width - window):position + window]
-
-
-def _hits(words: np.ndarray, contexts: list[np.ndarray], window: int) -> tuple[np.ndarray, list[bool]]:
-    """Which words lie in a span of any context, and which contexts have a span in the text."""
-    hit, found, spans = np.zeros(len(words) + 1, np.int64), [], {}
-    for context in contexts:
-        size = min(window, len(context))
-        if size not in spans:
-            spans[size] = shingles(words, size)
-        at = np.flatnonzero(np.isin(spans[size], shingles(context, size)))
-        np.add.at(hit, at, 1)
-        np.add.at(hit, at + size, -1)
-        found.append(len(at) > 0)
-    return np.cumsum(hit[:-1]) > 0, found
+    hashes = winnow(words, width, span)[1]
+    return width, span, hashes if len(words) >= window else hashes.min(keepdims=True)  # any one will do for a short item
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id",
-                      item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` of every document.
+def _near(words: np.ndarray, met: np.ndarray, sizes: list[int], window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, the distinct spans of so many words that hold a shingle of ``met``."""
+    for size in sizes:
+        width = _grid(size, window)[0]
+        spans, inside = shingles(words, size), np.concatenate([[0], np.cumsum(np.isin(shingles(words, width), met))])
+        first = np.arange(len(spans))
+        yield size, np.unique(spans[inside[first + size - width + 1] > inside[first]])
 
-    Words are runs of letters or digits, with A-Z as a-z. A word is hit if it
-    lies in an occurrence of ``window`` consecutive words of an item, or of a
-    whole shorter item. ``items`` holds the distinct ids, as strings, of the
-    items that occur. Null and wordless texts match nothing; repeated rows are
-    each reported.
+
+def _span_rows(keys: pa.Array, found: list[list[tuple[int, np.ndarray]]], name: str) -> pa.RecordBatch:
+    """One row per text and span: the text's key, the span's size and hash."""
+    flat = [(row, size, hashes) for row, spans in enumerate(found) for size, hashes in spans]
+    counts = [len(hashes) for _, _, hashes in flat]
+    hashes = np.concatenate([np.empty(0, np.uint64), *[hashes for _, _, hashes in flat]])
+    return pa.RecordBatch.from_arrays(
+        [keys.take(pa.array(np.repeat([row for row, _, _ in flat], counts).astype(np.int64))),
+         pa.array(np.repeat([size for _, size, _ in flat], counts).astype(np.int32)), pa.array(hashes.view(np.int64))],
+        [name, "size", "span"])
+
+
+def shared_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Spans of items that occur in documents, ``doc_id, size, span``, and the items' spans, ``item_id, size, span``.
+
+    ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. A span is the
+    hash of ``window`` neighbouring words, or of all words of a shorter item.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def item_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            words = split_words(utf8(batch.column("text")))
+            own = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
+            yield _span_rows(batch.column("item_id"), [[(min(window, len(w)), np.unique(shingles(w, min(window, len(w)))))]
+                                                       if len(w) else [] for w in own], "item_id")
+
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            words, ids = split_words(utf8(batch.column("text"))), batch.column("item_id").to_pylist()
-            rows = [(width, span, np.uint64(value).astype(np.int64), name, context.view(np.int64))
-                    for name, a, b in zip(ids, words.bounds, words.bounds[1:])
-                    for width, span, value, context in _item_anchors(words.hashes[a:b], window)]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("width", "span", "hash", "item_id", "context"), row)) for row in rows],
-                pa.schema([("width", pa.int32()), ("span", pa.int32()), ("hash", pa.int64()), ("item_id", pa.string()),
-                           ("context", pa.list_(pa.int64()))]))
-
-    anchors = saved(items.mapInArrow(anchor, "width int, span int, hash bigint, item_id string, context array<bigint>"),
-                    "anchors")
+            words = split_words(utf8(batch.column("text")))
+            rows = [(width, span, value) for a, b in zip(words.bounds, words.bounds[1:]) if b > a
+                    for width, span, hashes in [_anchors(words.hashes[a:b], window)] for value in hashes.view(np.int64).tolist()]
+            widths, spans, values = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(widths, pa.int32()), pa.array(spans, pa.int32()), pa.array(values, pa.int64())],
+                                             ["width", "span", "hash"])
+
+    owned = saved(items.mapInArrow(item_spans, "item_id string, size int, span bigint"), "item-spans")
+    anchors = saved(items.mapInArrow(anchor, "width int, span int, hash bigint").distinct(), "anchors")
     grids = [(row.width, row.span) for row in anchors.select("width", "span").distinct().collect()]  # three at most
+    sizes = [row.size for row in owned.select("size").distinct().collect()]  # at most ``window``
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -108,28 +109,61 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
                     if grids else np.empty(0, np.uint64) for a, b in zip(words.bounds, words.bounds[1:])]
             row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)),
-                                              pa.array(np.concatenate(kept).view(np.int64))], ["doc_id", "hash"])
+                                              pa.array(np.concatenate(kept).view(np.int64))], ["id", "hash"])
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            words = split_words(utf8(batch.column("text")))
+            found = [list(_near(words.hashes[a:b], np.array(met, np.int64).view(np.uint64), sizes, window))
+                     for a, b, met in zip(words.bounds, words.bounds[1:], batch.column("met").to_pylist())]
+            yield _span_rows(batch.column("doc_id"), found, "doc_id")
+
+    met = (docs.mapInArrow(fingerprint, f"id {id_type}, hash bigint").join(anchors.select("hash").distinct(), "hash", "left_semi")
+           .groupBy("id").agg(F.collect_set("hash").alias("met")))
+    near = docs.join(met, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "text", "met")
+    spans = near.mapInArrow(around, f"doc_id {id_type}, size int, span bigint")
+    return saved(spans.join(owned.select("size", "span").distinct(), ["size", "span"], "left_semi")
+                 .select("doc_id", "size", "span").distinct(), "shared-spans"), owned
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id",
+                      item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_words, n_hit, items`` of every document.
+
+    Words are runs of letters or digits, with A-Z as a-z. A word is hit if it
+    lies in an occurrence of ``window`` consecutive words of an item, or of a
+    whole shorter item. ``items`` holds the distinct ids, as strings, of the
+    items that occur. Null and wordless texts match nothing; repeated rows are
+    each reported.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    shared, owned = shared_spans(docs, items, window)
+    spans = shared.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("size", "span")).alias("spans"))
+    names = (shared.join(owned, ["size", "span"]).select(F.col("doc_id").alias("owner"), "item_id").distinct()
+             .groupBy("owner").agg(F.collect_list("item_id").alias("items")))
+    found = spans.join(names, F.col("id").eqNullSafe(F.col("owner")), "left").drop("owner")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            words, rows = split_words(utf8(batch.column("text"))), []
-            for key, a, b, met in zip(batch.column("doc_id"), words.bounds, words.bounds[1:],
-                                      batch.column("met").to_pylist()):
-                contexts = [np.array(m["context"], np.int64).view(np.uint64) for m in met or ()]
-                hit, found = _hits(words.hashes[a:b], contexts, window)
-                rows.append((int(b - a), int(hit.sum()), list(dict.fromkeys(
-                    m["item_id"] for m, occurs in zip(met or (), found) if occurs))))
-            n_words, n_hit, names = zip(*rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()),
-                                              pa.array(n_hit, pa.int64()), pa.array(names, pa.list_(pa.string()))],
+            words, n_hit = split_words(utf8(batch.column("text"))), []
+            for a, b, spans in zip(words.bounds, words.bounds[1:], batch.column("spans").to_pylist()):
+                hit, by_size = np.zeros(b - a + 1, np.int64), {}
+                for span in spans or ():
+                    by_size.setdefault(span["size"], []).append(span["span"])
+                for size, hashes in by_size.items():
+                    at = np.flatnonzero(np.isin(shingles(words.hashes[a:b], size), np.array(hashes, np.int64).view(np.uint64)))
+                    np.add.at(hit, at, 1)
+                    np.add.at(hit, at + size, -1)
+                n_hit.append(int((np.cumsum(hit[:-1]) > 0).sum()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(words.bounds), pa.int64()),
+                                              pa.array(n_hit, pa.int64()), batch.column("items")],
                                              ["doc_id", "n_words", "n_hit", "items"])
 
-    common = docs.mapInArrow(fingerprint, f"doc_id {id_type}, hash bigint").join(
-        anchors.select("hash").distinct(), "hash", "left_semi")
-    met = (common.join(anchors, "hash").groupBy(F.col("doc_id").alias("id"))
-           .agg(F.collect_set(F.struct("item_id", "context")).alias("met")))
-    return (docs.join(met, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "met")
-            .mapInArrow(compare, f"doc_id {id_type}, n_words bigint, n_hit bigint, items array<string>"))
+    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+            .select("doc_id", "text", "spans", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+            .mapInArrow(mark, f"doc_id {id_type}, n_words bigint, n_hit bigint, items array<string>"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, one_in: int = CONTAMINATED_ONE_IN) -> DataFrame:

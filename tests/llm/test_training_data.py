@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fanout.llm import chat, simple8b
-from fanout.llm.decontaminate import contamination
+from fanout.llm.decontaminate import contamination, shared_spans
 from fanout.llm.packing import pack, packed_documents, packing_plan
 from fanout.llm.quality import quality_scores
 from fanout.llm.sketch import containment, likeness, with_sketch
@@ -20,13 +20,12 @@ from fanout.llm.token_files import read_token_checksums, read_token_files, write
 from fanout.llm.tokens import Encoder, default_tokenizer_file
 from fanout.llm.warc import read_archives, read_records, write_archives
 
-ODD = ["a  b", "\nx. y\nz", "x\n", "\r\nq", "a \nb", "b\n c", "  ", "", None, "don't 's  x\t z", "<|endoftext|> b", "é　 ü 12",
+ODD = ["a  b", "\nx. y\nz", "x\n", "\r\nq", "a \nb", "b\n c", "  ", "", None, "don't 's  x\t z", "<|endoftext|> b", "a <|endoftext|>  <|endoftext|>\n", "é　 ü 12",
        "long text " * 3000, "a  b"]
 
 
 def _plain_ids(text):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -144,6 +143,16 @@ def test_benchmark_words_are_found_wherever_a_window_occurs(spark):
         assert row.contaminated == (sum(hit) > 0 and 20 * sum(hit) >= len(text))
 
 
+def test_a_phrase_in_every_text_brings_no_texts_together(spark):
+    draw = random.Random(6)
+    some = lambda: "what is the right answer to this old question " + " ".join(str(draw.random()) for _ in range(20))
+    items = [(i, some()) for i in range(2000)]
+    docs = [(i, some()) for i in range(300)] + [(300, f"so {items[7][1]} indeed")]
+    shared, _ = shared_spans(spark.createDataFrame(docs, "doc_id int, text string"),
+                             spark.createDataFrame([(str(i), t) for i, t in items], "item_id string, text string"))
+    assert {r.doc_id for r in shared.collect()} == {300} and shared.count() == 9 + 2 * 20 - 12
+
+
 def test_classifier_tells_held_out_text_from_junk(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{tables_root}/sf0.1/labels.parquet")
