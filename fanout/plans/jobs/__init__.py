@@ -20,7 +20,7 @@ from fanout.plans.jobs.exports import (
 )
 from fanout.plans.jobs.merges import (
     EXPORT_RETENTION_SQL, export_retention, REGIONAL_EXPORT_MERGE_SQL, regional_export_merge, REGIONAL_EXPORT_UNDO_SQL,
-    regional_export_undo
+    regional_export_undo, RESTAURANT_HISTORY_SQL, restaurant_history
 )
 from fanout.plans.jobs.reruns import (
     RERUN_SCOPE_SQL, rerun_scope, RERUN_CHANGE_SUMMARY_SQL, rerun_change_summary,
@@ -69,5 +69,5 @@ __all__ = [
     "EXPORT_RETENTION_SQL", "export_retention", "REGIONAL_EXPORT_MERGE_SQL", "regional_export_merge",
     "REGIONAL_EXPORT_UNDO_SQL", "regional_export_undo", "CITY_MISSPELLINGS_SQL", "city_misspellings",
     "CUISINES_BY_STATE_SQL", "cuisines_by_state", "RULE_CHANGE_IMPACT_SQL", "rule_change_impact",
-    "RULE_PROPOSALS_SQL", "rule_proposals", "ExportStopped"
+    "RULE_PROPOSALS_SQL", "rule_proposals", "RESTAURANT_HISTORY_SQL", "restaurant_history", "ExportStopped"
 ]

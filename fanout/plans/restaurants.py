@@ -8,6 +8,8 @@ partitioned by State and City.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ Rules = RuleSet | DataFrame
 
 
 def classify(source: DataFrame, rules: Rules = BUILTIN_STATE_RULES,
-             default: str = DEFAULT_LABEL) -> DataFrame:
-    """Conformed restaurant rows with ``State`` appended.
+             default: str = DEFAULT_LABEL, keep: Sequence[str] = ()) -> DataFrame:
+    """Conformed restaurant rows with ``State`` appended, and the source columns ``keep`` before it.
 
     Code-form rules become one CASE expression; a rule table
     ``(priority, city, state)`` is applied by a join, which Spark broadcasts while the rules are small.
     Either way every source row is kept exactly once.
     """
-    conformed = conform(source, RESTAURANT_COLUMNS)
+    conformed = conform(source, {**RESTAURANT_COLUMNS, **{name: name for name in keep}})
     if isinstance(rules, DataFrame):
         return map_by_table(conformed, "City", rules, KEY, default)
     return derive(conformed, {KEY: map_values("City", rules, default)})

@@ -48,6 +48,7 @@ JOBS_WITH_SQL = [
     ("cuisines_by_state", jobs.CUISINES_BY_STATE_SQL),
     ("city_misspellings", jobs.CITY_MISSPELLINGS_SQL),
     ("rule_change_impact", jobs.RULE_CHANGE_IMPACT_SQL),
+    ("restaurant_history", jobs.RESTAURANT_HISTORY_SQL),
 ]
 
 
