@@ -179,4 +179,4 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
     return without_repeated_bytes(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
