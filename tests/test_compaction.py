@@ -103,7 +103,7 @@ def test_rows_that_arrive_meanwhile_are_kept(spark, root, monkeypatch):
 
 def test_strict_dialect_and_no_export(spark, scratch):
     root = f"{scratch}/root"
-    assert compact(spark, root, SCHEMA, PARTITIONS) == 0
+    assert compact(spark, root, SCHEMA, PARTITIONS) == appended_files(spark, root, PARTITIONS).count() == 0
     df = spark.createDataFrame([(i, " edge ", "A", "h") for i in range(9)], SCHEMA)
     export_by_key(df, root, "g", PARTITIONS, dialect="strict", max_records_per_file=2)
     before = _content(spark, root, "strict")
