@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -39,6 +41,13 @@ def open_file(uri: str) -> Iterator[NativeFile]:
         yield stream
 
 
+def read_folder(uri: str, columns: list[str]) -> pa.Table | None:
+    """The rows of all Parquet files in a folder; None if it doesn't exist."""
+    system, path = _resolve(uri)
+    files = [f.path for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if f.path.endswith(".parquet")]
+    return pa.concat_tables([pq.read_table(f, columns=columns, filesystem=system, partitioning=None) for f in files]) if files else None
+
+
 def one_task_each(files: DataFrame) -> DataFrame:
     """The rows spread so that each file is read by a task of its own."""
     return files.repartition(max(1, files.count()))

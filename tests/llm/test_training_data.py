@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from fanout.llm import chat, simple8b
 from fanout.llm.decontaminate import contamination, shared_spans
 from fanout.llm.packing import pack, packed_documents, packing_plan
-from fanout.llm.quality import quality_scores
+from fanout.llm.char_lm import ORDER, discounts, grams
+from fanout.llm.quality import gram_model, quality_scores, text_costs
 from fanout.llm.sketch import containment, likeness, with_sketch
 from fanout.llm.storage import open_file
 from fanout.llm.token_files import read_token_checksums, read_token_files, write_token_files
@@ -153,14 +155,50 @@ def test_a_phrase_in_every_text_brings_no_texts_together(spark):
     assert {r.doc_id for r in shared.collect()} == {300} and shared.count() == 9 + 2 * 20 - 12
 
 
+def _plain_costs(trained, texts):
+    """Interpolated modified Kneser-Ney costs from the definition: symbols are tuples, counts are dictionaries."""
+    def windows(text):
+        numbers, (_, last) = grams([text.encode()])
+        return [tuple(int(n) >> 5 * i & 31 for i in reversed(range(ORDER))) for n in numbers[:last[0]]]
+
+    counts = {ORDER: Counter(w for t in trained for w in windows(t))}
+    for order in range(ORDER - 1, 0, -1):
+        counts[order] = Counter(w[1:] for w in counts[order + 1])
+    cuts = {order: (0, *discounts(*(sum(n == k for n in seen.values()) for k in range(1, 5)))) for order, seen in counts.items()}
+
+    def probability(window):
+        if not window:
+            return 1 / 32
+        order, lower = len(window), probability(window[1:])
+        same = [n for w, n in counts[order].items() if w[:-1] == window[:-1]]
+        if not same:
+            return lower
+        n = counts[order][window]
+        return (n - cuts[order][min(n, 3)] + sum(cuts[order][min(k, 3)] for k in same) * lower) / sum(same)
+
+    return [-sum(np.log(probability(w)) for w in windows(t)) for t in texts]
+
+
+def test_texts_cost_what_the_definition_of_the_model_says(spark):
+    texts = ["The cat sat.\nA cat, a hat!", "", "xyz 12 é", "the the the hat", "A bat sat on that hat"]
+    trained = [[texts[0], "that bat"], ["a cat and a rat", "the 3 cats"]]
+    model = gram_model(spark.createDataFrame([(t, half) for half in (0, 1) for t in trained[half]], "text string, half long"))
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    halves = {r.doc_id: r.half for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")).collect()}
+    assert set(halves.values()) == {0, 1}
+    for rows in (2, 1000):
+        for row in text_costs(docs, model, rows).collect():
+            assert row.cost == pytest.approx(_plain_costs(trained[1 - halves[row.doc_id]], [texts[row.doc_id]])[0], rel=1e-4)
+
+
 def test_classifier_tells_held_out_text_from_junk(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{tables_root}/sf0.1/labels.parquet")
     train = labels.filter("quality = 1 AND toxic = 0 AND doc_id % 2 = 0")
     held_out = quality_scores(docs, train).join(labels.filter("doc_id % 2 = 1"), "doc_id")
-    rates = {r.quality: r.rate for r in held_out.filter("quality = 0 OR toxic = 0").groupBy("quality")
+    rates = {(r.quality, r.toxic): r.rate for r in held_out.groupBy("quality", "toxic")
              .agg(F.avg(F.col("is_rejected").cast("int")).alias("rate")).collect()}
-    assert rates[0] > 0.9 and rates[1] < 0.03
+    assert rates[0, 0] > 0.9 and rates[0, 1] > 0.9 and rates[1, 0] < 0.03 and rates[1, 1] > 0.4
     odd = spark.createDataFrame([(1, None, None), (2, "xx", ""), (2, "xx", "")], "doc_id long, lang string, text string")
     assert [r.is_rejected for r in quality_scores(odd, train.limit(0)).collect()] == [False] * 3
 
