@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanout.llm.common import blocks, mixed, saved, sliding, utf8
+from fanout.llm.common import blocks, free_name, mixed, saved, sliding, utf8
 from fanout.llm.words import split_words
 from fanout.sources.tables import table
 
@@ -115,6 +115,7 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_chars: int = MIN
     """
     docs = docs.drop(removed)
     names, pattern = docs.columns, re.compile(separator)
+    owner, listed = (free_name(name, [*names, removed]) for name in ("repeated_in", "repeated"))
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +131,14 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_chars: int = MIN
     # Saved, so that Spark can split the join below where one unit is very frequent.
     first = saved(units.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .filter("first < last"), "repeated-units")
-    repeated = (units.join(first, "digest").filter("id > first").groupBy(F.col("id").alias("_repeated_in"))
-                .agg(F.collect_set("digest").alias("_repeated")))
+    repeated = (units.join(first, "digest").filter("id > first").groupBy(F.col("id").alias(owner))
+                .agg(F.collect_set("digest").alias(listed)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             texts, spans = [], []
             for value, chunks, repeated_in in zip(batch.column(text).to_pylist(), _chunks(utf8(batch.column(text))),
-                                                  batch.column("_repeated").to_pylist()):
+                                                  batch.column(listed).to_pylist()):
                 elsewhere = set(repeated_in or ())
                 found, seen = list(_passages(value or "", chunks, elsewhere, min_passage)), set(elsewhere)
                 for start, end, unit in _units(value or "", pattern, min_chars):
@@ -159,7 +160,7 @@ def without_repeats(docs: DataFrame, separator: str = LINE, min_chars: int = MIN
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     schema = docs.withColumn(removed, F.expr("array(struct(0L AS start, 0L AS length))")).schema
-    return docs.join(repeated, F.col(doc_id) == F.col("_repeated_in"), "left").drop("_repeated_in").mapInArrow(cut, schema)
+    return docs.join(repeated, F.col(doc_id) == F.col(owner), "left").drop(owner).mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

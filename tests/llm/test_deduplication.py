@@ -70,6 +70,12 @@ def test_repeated_lines_stay_in_their_first_document(spark):
         assert text is None or "".join([*rebuilt, text[at:]]) == rows[i].text
 
 
+def test_columns_named_like_those_of_the_operator_are_kept(spark):
+    docs = _docs(spark, ["a line of some length"] * 2).selectExpr("doc_id", "text", "1 AS repeated", "2 AS Repeated_in", "3 AS digest", "4 AS id")
+    rows = without_repeats(docs).drop("removed").collect()
+    assert sorted(map(tuple, rows)) == [(0, "a line of some length", 1, 2, 3, 4), (1, "", 1, 2, 3, 4)]
+
+
 def test_shared_passages_are_removed_wherever_their_lines_break(spark):
     passage = [f"p{i}" for i in range(60)]
     own = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
