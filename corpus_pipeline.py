@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanout.llm.common import saved
+from fanout.llm.common import free_name, saved
 from fanout.llm.decontaminate import without_benchmark_passages
 from fanout.llm.packing import packed_documents
 from fanout.llm.quality import without_poor_text
@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep each line and passage in its earliest document only; lengths follow the new texts."""
-    kept = without_repeats(docs, removed="removed_spans").drop("removed_spans")
+    spans = free_name("removed_spans", docs.columns)
+    kept = without_repeats(docs, removed=spans).drop(spans)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
