@@ -49,8 +49,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                          F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.unhex(F.sha1("html")))
-    repeated = (pages.filter(F.octet_length("html") >= revisit_from).groupBy("digest")
-                .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Saved, so that Spark can split the join below where one payload is very frequent.
+    repeated = saved(pages.filter(F.octet_length("html") >= revisit_from).groupBy("digest")
+                     .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-payloads")
     planned = pages.join(repeated, "digest", "left").withColumn(
         "refers_to", F.when(F.col("page_id") < F.col("kept"), F.col("kept"))).drop("kept")
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
