@@ -3,9 +3,10 @@
 The n-grams of trusted texts are counted and become a table of probabilities. The
 documents are taken in blocks of neighbouring rows. Each block's distinct n-grams
 are joined with that table, and what the model knows of them is saved by block,
-so a task scores its documents with just the part of the model that they need,
-and texts never move. A document is rejected if its perplexity is above a
-quantile of the trusted documents in its language.
+so a task scores its documents with just the part of the model that they need.
+Which rows are trusted is saved by block as well, so texts never move. A document
+is rejected if its perplexity is above a quantile of the trusted documents in its
+language.
 
 There are two models, each trained on half of the trusted documents. A document
 is scored by the model of the half that its id doesn't belong to, so none is
@@ -30,7 +31,6 @@ from fanout.sources.tables import table
 
 QUANTILE = 0.99
 PRIOR_SYMBOLS = 300
-MOST_TRUSTED = 200_000
 BLOCK_ROWS = 16_384
 _PARTS = ["share_0", "left_0", "share_1", "left_1"]
 
@@ -87,13 +87,18 @@ def gram_model(texts: DataFrame) -> DataFrame:
         *(of(int(part[-1]), part[:-2], 0.0 if part.startswith("share") else 1.0).alias(part) for part in _PARTS))
 
 
+def _from_files(docs: DataFrame) -> DataFrame:
+    """``docs``, whose rows have a place in a file; rows that don't come from files are saved first."""
+    if docs._jdf.queryExecution().analyzed().metadataOutput().size() == 1:
+        return docs
+    return saved(docs.select("doc_id", "lang", "text"), "texts")
+
+
 def _in_blocks(docs: DataFrame, rows: int) -> DataFrame:
-    """``doc_id, lang, text, half, block``. Blocks are runs of rows in a file; rows that don't come from files are saved first."""
-    columns = ["doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")]
-    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows)).alias("block")
-    if docs._jdf.queryExecution().analyzed().metadataOutput().size() != 1:
-        docs = saved(docs.select("doc_id", "lang", "text"), "texts")
-    return docs.select(*columns, block)
+    """``doc_id, lang, text, half, block, row`` of documents from files. Blocks are runs of rows in a file."""
+    row = F.col("_metadata.row_index")
+    return docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"),
+                       F.xxhash64("_metadata.file_path", F.floor(row / rows)).alias("block"), row.alias("row"))
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -104,12 +109,33 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
             yield int(block[start]), batch.slice(start, end - start)
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
+    """``text, half`` of every document whose ``doc_id`` is in ``trusted``.
+
+    ``docs`` has to return the same rows each time it is read.
+    """
+    docs = _in_blocks(_from_files(docs), rows)
+    folder = fresh_dir(docs.sparkSession, "trusted-by-block")
+    (docs.select("doc_id", "block", "row").join(trusted, "doc_id", "left_semi").select("block", "row")
+     .repartition("block").write.partitionBy("block").parquet(folder))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, pieces in groupby(_by_block(batches), lambda piece: piece[0]):
+            found = read_folder(f"{folder}/block={block}", ["row"])
+            if found:
+                for _, piece in pieces:
+                    good = np.isin(piece.column("row").to_numpy(), found["row"].to_numpy())
+                    yield piece.select(["text", "half"]).filter(pa.array(good))
+
+    return docs.select("text", "half", "block", "row").mapInArrow(pick, "text string, half bigint")
+
+
 def text_costs(docs: DataFrame, model: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     """``doc_id, lang, cost, n_symbols``: each text's negative log probability under the other half's model.
 
     ``docs`` has to return the same rows each time it is read.
     """
-    docs = _in_blocks(docs, rows)
+    docs = _in_blocks(_from_files(docs), rows)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, pieces in groupby(_by_block(batches), lambda piece: piece[0]):
@@ -142,24 +168,20 @@ def text_costs(docs: DataFrame, model: DataFrame, rows: int = BLOCK_ROWS) -> Dat
     return docs.mapInArrow(score, f"doc_id {kind}, lang string, cost double, n_symbols bigint")
 
 
-def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, most: int = MOST_TRUSTED,
-                   prior: int = PRIOR_SYMBOLS) -> DataFrame:
+def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, prior: int = PRIOR_SYMBOLS) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, is_rejected`` of every document.
 
-    ``trusted`` lists the ``doc_id`` of documents known to be good; the models are
-    trained on all of them, or on ``most`` drawn by the hash of their ids. So few
-    ids go to every task, and the texts stay where they are. The perplexity of a
-    text is that after ``prior`` symbols of average trusted text, which keeps a
-    few odd characters from deciding about a short text; null and empty texts get
-    the average. ``threshold`` is the quantile of the trusted documents in the
-    document's language (null is a language of its own), or in all languages where
-    this one has none. Without trusted documents nothing is rejected. Repeated
-    rows are each scored.
+    ``trusted`` lists the ``doc_id`` of documents known to be good; models and
+    thresholds come from all of them. The perplexity of a text is that after
+    ``prior`` symbols of average trusted text, which keeps a few odd characters
+    from deciding about a short text; null and empty texts get the average.
+    ``threshold`` is the quantile of the trusted documents in the document's
+    language (null is a language of its own), or in all languages where this one
+    has none. Without trusted documents nothing is rejected. Repeated rows are
+    each scored.
     """
-    drawn = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    trusted = F.broadcast(saved(drawn, "trusted"))
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
-    model = saved(gram_model(texts.join(trusted, "doc_id", "left_semi")), "gram-model")
+    docs, trusted = _from_files(docs), saved(trusted.select("doc_id").distinct(), "trusted")
+    model = saved(gram_model(trusted_texts(docs, trusted)), "gram-model")
     scored = saved(text_costs(docs, model), "costs")
     average = scored.join(trusted, "doc_id", "left_semi").agg(
         F.coalesce(F.sum("cost") / F.nullif(F.sum("n_symbols"), F.lit(0)), F.lit(0.0)).alias("average"))

@@ -15,7 +15,7 @@ from fanout.llm import chat, simple8b
 from fanout.llm.decontaminate import contamination, shared_spans
 from fanout.llm.packing import pack, packed_documents, packing_plan
 from fanout.llm.char_lm import ORDER, discounts, grams
-from fanout.llm.quality import gram_model, quality_scores, text_costs
+from fanout.llm.quality import gram_model, quality_scores, text_costs, trusted_texts
 from fanout.llm.sketch import containment, likeness, with_sketch
 from fanout.llm.storage import open_file
 from fanout.llm.token_files import read_token_checksums, read_token_files, write_token_files
@@ -203,6 +203,23 @@ def test_classifier_tells_held_out_text_from_junk(spark, tables_root):
     assert [r.is_rejected for r in quality_scores(odd, train.limit(0)).collect()] == [False] * 3
 
 
+def test_every_trusted_document_counts(spark):
+    # Each has a language of its own, so its threshold is its own perplexity, unless it is left out.
+    docs = spark.range(0, 201_000, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.col("id").cast("string").alias("lang"), F.hex("id").alias("text"))
+    scores = quality_scores(docs, docs.select("doc_id"))
+    assert scores.agg(F.count("*"), F.count_if(F.expr("threshold = perplexity"))).first() == (201_000, 201_000)
+
+
+def test_trusted_texts_are_picked_by_block(spark):
+    docs = spark.createDataFrame([(i // 2, None, f"text {i}") for i in range(40)], "doc_id int, lang string, text string")
+    trusted = spark.createDataFrame([(i,) for i in (0, 3, 19, 77)], "doc_id int")
+    for rows in (2, 1000):
+        assert sorted(r.text for r in trusted_texts(docs, trusted, rows).collect()) == sorted(
+            f"text {i}" for i in (0, 1, 6, 7, 38, 39))
+        assert trusted_texts(docs, trusted.limit(0), rows).count() == 0
+
+
 def _cheapest(roles):
     best = None
     for labels in itertools.product(chat.ROLES, repeat=len(roles)):
