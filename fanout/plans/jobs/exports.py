@@ -91,6 +91,7 @@ def regional_export_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_restaurant_export(spark, root)
 
 
+BATCH_BYTES = 1 << 30  # of arriving files, so that many small ones don't each take a batch
 REGIONAL_EXPORT_STREAM_SQL = REGIONAL_EXPORT_SQL
 
 
@@ -102,7 +103,7 @@ def regional_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = table(spark, tables_dir, RESTAURANTS).schema
     query = start_export_stream(
         spark, source if is_dir else tables_dir.rstrip("/"), schema, f"{work}/root", f"{work}/checkpoint",
-        file_glob=None if is_dir else f"{RESTAURANTS}.parquet", max_files_per_trigger=1)
+        file_glob=None if is_dir else f"{RESTAURANTS}.parquet", max_bytes_per_trigger=BATCH_BYTES)
     query.awaitTermination()
     return read_restaurant_export(spark, f"{work}/root")
 
