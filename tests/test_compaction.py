@@ -6,6 +6,7 @@ import pytest
 
 from fanout.sinks import file_merges
 from fanout.sinks.compaction import appended_files, compact
+from fanout.sinks.csv import write_csv
 from fanout.sinks.export import export_by_key
 from fanout.sinks.hadoop_fs import Fs
 from fanout.sinks.run_record import repair
@@ -109,3 +110,9 @@ def test_strict_dialect_and_no_export(spark, scratch):
     before = _content(spark, root, "strict")
     assert compact(spark, root, SCHEMA, PARTITIONS, "strict") == len(before) - 4 == 5
     assert _content(spark, root, "strict") == before and len(_files(root)) == 1
+
+
+def test_merged_files_are_written_by_a_task_each(spark, scratch):
+    rows = spark.range(400).selectExpr("id", "CAST(id AS string) AS v", "CAST(id % 40 AS int) AS place")
+    write_csv(rows, f"{scratch}/out", partition_by=["place"], one_file_each=40)
+    assert len({os.path.basename(f).split("-")[1] for f in _files(f"{scratch}/out")}) == len(_files(f"{scratch}/out")) == 40
