@@ -10,6 +10,7 @@ leave the array.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -171,6 +172,12 @@ def _byte_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
+def _id_lists(texts: pa.Array, pairs: BytePairs) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The token ids of a block of texts as lists, and the same as one array with bounds."""
+    ids, bounds = pairs.encode(texts.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))), ids, bounds
+
+
 def token_ids(text: str | Column, vocabulary: Broadcast) -> Column:
     """The token ids of a text, as ``array<int>``; of a null text, an empty array.
 
@@ -183,8 +190,7 @@ def token_ids(text: str | Column, vocabulary: Broadcast) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         done = [pa.array([], pa.list_(pa.int32()))]
         for block in blocks([pa.record_batch([texts], ["text"])], "text"):
-            ids, bounds = _byte_pairs(vocabulary.value).encode(block.column("text").to_pylist())
-            done.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
+            done.append(_id_lists(block.column("text"), _byte_pairs(vocabulary.value))[0])
         return pa.concat_arrays(done)
 
     return encode(text)
@@ -207,11 +213,26 @@ def token_text(ids: str | Column, vocabulary: Broadcast) -> Column:
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def token_round_trips(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``doc_id, ids, decoded``: the token ids of every document's ``text``, and the text that they decode to.
+
+    As ``token_ids`` and ``token_text`` return them, but block by block in one
+    Python worker a task, so that memory doesn't grow with the rows of a batch.
+    """
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            pairs = _byte_pairs(vocabulary.value)
+            lists, ids, bounds = _id_lists(block.column("text"), pairs)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists, pa.array(pairs.decode(ids, bounds), pa.string())],
+                                             ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(both, f"doc_id {kind}, ids array<int>, decoded string")
+
+
 def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents of a table folder, decode the ids again, and return digests of both per document."""
-    vocabulary = broadcast_tokenizer(spark, default_tokenizer_file())
-    ids = F.col("ids")
-    return (table(spark, tables_dir, "documents").select("doc_id", token_ids("text", vocabulary).alias("ids"))
-            .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2(token_text(ids, vocabulary), 256).alias("decoded_sha256")))
+    done = token_round_trips(table(spark, tables_dir, "documents"), broadcast_tokenizer(spark, default_tokenizer_file()))
+    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))

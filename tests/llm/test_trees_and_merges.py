@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fanout.llm import prefix_trie as tries
-from fanout.llm.byte_pairs import BytePairs, token_ids, token_text
+from fanout.llm.byte_pairs import BytePairs, token_ids, token_round_trips, token_text
 from fanout.llm.merkle import folded_root, row_digest, with_proofs
 from fanout.llm.tokens import broadcast_tokenizer, default_tokenizer_file
+from tests.helpers import plan_text
 
 
 def _digest(*parts):
@@ -46,6 +47,16 @@ def test_token_columns_round_trip(spark):
     assert rows.limit(0).select(token_ids("text", vocabulary)).count() == 0
 
 
+def test_round_trips_take_one_python_worker_a_task(spark):
+    vocabulary = broadcast_tokenizer(spark, default_tokenizer_file())
+    texts = ["a b\nc", None, "", "é <|endoftext|> x" * 9, "long text " * 150_000, "end"]  # the long one is a block of its own
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    done = token_round_trips(rows, vocabulary)
+    expected = rows.select("doc_id", token_ids("text", vocabulary).alias("ids")).select("*", token_text("ids", vocabulary))
+    assert sorted(map(tuple, done.collect())) == sorted(map(tuple, expected.collect()))
+    assert plan_text(done).count("InArrow") == 1 and "EvalPython" not in plan_text(done)
+
+
 def _tree(nodes, arity):
     """Root of the nodes, and every leaf's (before, after) steps up to it."""
     paths, members = [[] for _ in nodes], [[i] for i in range(len(nodes))]
