@@ -15,7 +15,7 @@ scored by a model that has seen it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -33,13 +33,18 @@ QUANTILE = 0.99
 PRIOR_SYMBOLS = 300
 BLOCK_ROWS = 16_384
 _PARTS = ["share_0", "left_0", "share_1", "left_1"]
+_Pick = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``half, gram, n``: how often each n-gram of ORDER symbols occurs in ``texts(text, half)``, by half (0 or 1)."""
+def count_grams(texts: DataFrame, pick: _Pick = iter) -> DataFrame:
+    """``half, gram, n``: how often each n-gram of ORDER symbols occurs in ``texts(text, half)``, by half (0 or 1).
+
+    ``pick`` takes a task's rows and returns ``text, half`` of those that count. It runs in
+    the Python worker that counts, since a second one for each task would need as much memory again.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in blocks(batches, "text"):
+            for batch in blocks(pick(batches), "text"):
                 numbers, (first, last) = grams(utf8(batch.column("text")))
                 for half in (0, 1):
                     own = batch.column("half").to_numpy() == half
@@ -52,19 +57,19 @@ def count_grams(texts: DataFrame) -> DataFrame:
         for keys, n in summed(parts()):
             yield pa.RecordBatch.from_arrays([pa.array(keys & 1), pa.array(keys >> 1), pa.array(n)], ["half", "gram", "n"])
 
-    return (texts.select("text", "half").mapInArrow(count, "half bigint, gram bigint, n bigint")
+    return (texts.mapInArrow(count, "half bigint, gram bigint, n bigint")
             .groupBy("half", "gram").agg(F.sum("n").alias("n")))
 
 
-def gram_model(texts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney models of ``texts(text, half)``, one for each half.
+def gram_model(texts: DataFrame, pick: _Pick = iter) -> DataFrame:
+    """Interpolated modified Kneser-Ney models of ``texts(text, half)``, one for each half; ``pick`` as in ``count_grams``.
 
     Returns ``gram, share_0, left_0, share_1, left_1`` of every n-gram and
     context seen, with shares and remainders as ``char_lm.costs`` takes them. N-grams shorter
     than ORDER count the different symbols seen before them. Each length has its
     own discounts for counts of one, two and more.
     """
-    longest = saved(count_grams(texts), "gram-counts")
+    longest = saved(count_grams(texts, pick), "gram-counts")
     endings = F.explode(F.array(*(F.struct(F.lit(k - 1).alias("order"), ending(F.col("gram"), k).alias("longer"),
                                            ending(F.col("gram"), k - 1).alias("gram")) for k in range(2, ORDER + 1))))
     shorter = (longest.select("half", endings.alias("e")).select("half", "e.*").distinct()
@@ -109,11 +114,8 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
             yield int(block[start]), batch.slice(start, end - start)
 
 
-def trusted_texts(docs: DataFrame, trusted: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
-    """``text, half`` of every document whose ``doc_id`` is in ``trusted``.
-
-    ``docs`` has to return the same rows each time it is read.
-    """
+def _trusted_rows(docs: DataFrame, trusted: DataFrame, rows: int = BLOCK_ROWS) -> tuple[DataFrame, _Pick]:
+    """All documents in blocks, and what picks ``text, half`` of the trusted ones from a task's rows."""
     docs = _in_blocks(_from_files(docs), rows)
     folder = fresh_dir(docs.sparkSession, "trusted-by-block")
     (docs.select("doc_id", "block", "row").join(trusted, "doc_id", "left_semi").select("block", "row")
@@ -127,7 +129,16 @@ def trusted_texts(docs: DataFrame, trusted: DataFrame, rows: int = BLOCK_ROWS) -
                     good = np.isin(piece.column("row").to_numpy(), found["row"].to_numpy())
                     yield piece.select(["text", "half"]).filter(pa.array(good))
 
-    return docs.select("text", "half", "block", "row").mapInArrow(pick, "text string, half bigint")
+    return docs.select("text", "half", "block", "row"), pick
+
+
+def trusted_texts(docs: DataFrame, trusted: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
+    """``text, half`` of every document whose ``doc_id`` is in ``trusted``.
+
+    ``docs`` has to return the same rows each time it is read.
+    """
+    source, pick = _trusted_rows(docs, trusted, rows)
+    return source.mapInArrow(pick, "text string, half bigint")
 
 
 def text_costs(docs: DataFrame, model: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
@@ -181,7 +192,7 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTI
     each scored.
     """
     docs, trusted = _from_files(docs), saved(trusted.select("doc_id").distinct(), "trusted")
-    model = saved(gram_model(trusted_texts(docs, trusted)), "gram-model")
+    model = saved(gram_model(*_trusted_rows(docs, trusted)), "gram-model")
     scored = saved(text_costs(docs, model), "costs")
     average = scored.join(trusted, "doc_id", "left_semi").agg(
         F.coalesce(F.sum("cost") / F.nullif(F.sum("n_symbols"), F.lit(0)), F.lit(0.0)).alias("average"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fanout.llm import chat, simple8b
+from fanout.llm import chat, quality, simple8b
 from fanout.llm.decontaminate import contamination, shared_spans
 from fanout.llm.packing import pack, packed_documents, packing_plan
 from fanout.llm.char_lm import ORDER, discounts, grams
@@ -220,6 +220,20 @@ def test_trusted_texts_are_picked_by_block(spark):
         assert trusted_texts(docs, trusted.limit(0), rows).count() == 0
 
 
+def test_a_task_of_the_classifier_needs_one_python_worker(spark, monkeypatch):
+    plans, save = {}, quality.saved
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return save(df, label)
+
+    monkeypatch.setattr(quality, "saved", noted)
+    docs = spark.createDataFrame([(i, "en", f"text {i}") for i in range(9)], "doc_id long, lang string, text string")
+    assert quality_scores(docs, docs.filter("doc_id < 6").select("doc_id")).count() == 9
+    assert {label: plan.count("MapInArrow") for label, plan in plans.items() if "MapInArrow" in plan} == {
+        "gram-counts": 1, "costs": 1}
+
+
 def _cheapest(roles):
     best = None
     for labels in itertools.product(chat.ROLES, repeat=len(roles)):
