@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fanout.sinks import partial
 from fanout.sinks.export import export_by_key
 from fanout.sinks.hadoop_fs import Fs
 from fanout.sinks.partial import APPENDED, FINGERPRINT, SlugOutcome, export_changed, merge_by_id
@@ -54,6 +55,25 @@ def test_merge_without_changes_or_rows_rewrites_nothing(spark, root):
     assert {slug: _files(root, slug) for slug in os.listdir(root)} == before
 
 
+def test_merge_compares_repeated_rows_by_their_number(spark, scratch):
+    root, rows = f"{scratch}/root", [(1, "x", "A", "a1"), (1, "x", "A", "a1"), (2, None, "B", None), (2, "y", "C", "c1"), (None, "n", "D", "d1")]
+    export_by_key(_rows(spark, rows), root, "g", ["g", "h"])
+    assert merge_by_id(_rows(spark, rows[:4]), root, "i", "g", ["g", "h"]).published == []
+    result = merge_by_id(_rows(spark, rows[1:3]), root, "i", "g", ["g", "h"])
+    assert (result.published, result.removed) == (["a"], ["c"])
+    assert _content(spark, root) == sorted([*rows[1:3], rows[4]], key=str)
+
+
+def test_merge_finds_changed_slugs_without_moving_whole_rows(spark, root, monkeypatch):
+    compared, reconcile = [], partial.reconcile
+    monkeypatch.setattr(partial, "reconcile", lambda *args: compared.append(args[1]) or reconcile(*args))
+    merge_by_id(_rows(spark, FIRST[:1]), root, "i", "g", ["g", "h"])
+    node = compared[0]._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert not {"v", "g", "h"}.intersection(node.left().output().apply(i).name() for i in range(node.left().output().size()))
+
+
 def test_undo_withdraws_one_run_after_the_other(spark, root):
     first = _content(spark, root)
     export_by_key(_rows(spark, [(8, "p", "A", "a"), (9, "q", "N", "n")]), root, "g", ["g", "h"])
