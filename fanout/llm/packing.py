op3_best_fit_packing: place pieces where they are stored instead of shuffling them

Symptom: Packing shuffles the token ids of the whole corpus once, only to tell each piece how many pieces of its length earlier tasks hold.
Evidence: On 0.51 GB of documents 528 MB went through the shuffle, nearly all of it ids in the join of pieces with their tasks' first ranks. The task with most full-length pieces was projected to read 1048 MB at 30 GB.
Fix: The first ranks, at most one per length and task, are saved by task, and whoever reads a task's pieces looks them up there. The counts behind them are also saved instead of being taken twice. Ids are widened in blocks of about 1 MB, so that memory doesn't grow.
Effect: at 0.6 GB of input CPU 480 -> 476 s, shuffle 0.62 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.21 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3375 -> 3010 s, shuffle 6.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.15 GB, longest task 70 -> 76 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 294 -> 206 s, shuffle 0.17 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fanout.llm.common import blocks, saved, utf8
+from fanout.llm.storage import read_folder
 from fanout.llm.tokens import END_OF_DOCUMENT, broadcast_tokenizer, default_tokenizer_file, encoder
+from fanout.session import fresh_dir
 from fanout.sources.tables import table
 
 CAPACITY = 2048
@@ -166,27 +168,41 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
 
 
 def _placed(numbered: DataFrame, capacity: int) -> DataFrame:
-    """Replace ``task, rank`` of written rows by ``sequence_id, offset``; 16-bit ``ids``, if any, are widened."""
-    per_task = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+    """Replace ``task, rank`` of written rows by ``sequence_id, offset``; 16-bit ``ids``, if any, are widened.
+
+    Where a task's pieces begin among all of their length is saved by task. The
+    readers of its rows look that up, so the pieces themselves need not move.
+    """
+    per_task = saved(numbered.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
     for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
         counts[row.length] = row.n
     keys, sequences, offsets = _places(packing_plan(counts))
     names = [c for c in numbered.columns if c not in ("task", "rank")]
 
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    folder = fresh_dir(numbered.sparkSession, "first-ranks")
+    (per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+     .repartition("task").write.partitionBy("task").parquet(folder))
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
+        known, first = None, np.zeros(capacity + 1, np.int64)
+        for batch in blocks(batches, "ids") if "ids" in names else batches:
+            lengths, tasks = batch.column("length").to_numpy(), batch.column("task").to_numpy()
             key = lengths * _RANKS + batch.column("rank").to_numpy()
+            starts = np.flatnonzero(np.diff(tasks, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(tasks)]):
+                if tasks[start] != known:
+                    known = tasks[start]
+                    ranks = read_folder(f"{folder}/task={known}", ["length", "first"])
+                    first[ranks["length"].to_numpy()] = ranks["first"].to_numpy()
+                key[start:end] += first[lengths[start:end]]
             at = np.searchsorted(keys, key, side="right") - 1
             columns = [_widened(batch.column(c), lengths) if c == "ids" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sequences[at] + key - keys[at]), pa.array(offsets[at])],
                                              [*names, "sequence_id", "offset"])
 
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    ranked = numbered.join(firsts, ["length", "task"]).select(*names, (F.col("rank") + F.col("first")).alias("rank"))
-    return ranked.mapInArrow(place, StructType([*numbered.select(names).schema]).add("sequence_id", "long").add("offset", "long"))
+    return numbered.mapInArrow(place, StructType([*numbered.select(names).schema]).add("sequence_id", "long").add("offset", "long"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:

@@ -21,6 +21,7 @@ from fanout.llm.storage import open_file
 from fanout.llm.token_files import read_token_checksums, read_token_files, write_token_files
 from fanout.llm.tokens import Encoder, default_tokenizer_file
 from fanout.llm.warc import read_archives, read_records, write_archives
+from tests.helpers import plan_text
 
 ODD = ["a  b", "\nx. y\nz", "x\n", "\r\nq", "a \nb", "b\n c", "  ", "", None, "don't 's  x\t z", "<|endoftext|> b", "a <|endoftext|>  <|endoftext|>\n", "é　 ü 12",
        "long text " * 3000, "a  b"]
@@ -92,6 +93,17 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, docs):
     assert pack(spark.createDataFrame([], "length int, task int, offset int")).count() == 0
 
 
+def test_pieces_are_placed_where_they_are_stored(spark, docs):
+    assert "Exchange" not in plan_text(packed_documents(docs, default_tokenizer_file(), 64))
+    # Repeated rows, also without an id, are pieces of their own, in whichever of many files they lie.
+    rows = [(i % 50 or None, None if i % 3 else "x", 1 + i * i % 9) for i in range(400)]
+    packed = pack(spark.createDataFrame(rows, "id int, note string, length int").repartition(13), 16).collect()
+    assert Counter(tuple(r)[:3] for r in packed) == Counter(rows)
+    taken = Counter((r.sequence_id, r.offset + i) for r in packed for i in range(r.length))
+    filled = Counter(sequence for sequence, _ in taken)
+    assert set(taken.values()) == {1} and all(place < filled[sequence] <= 16 for sequence, place in taken)
+
+
 def test_archives_round_trip_and_damage(spark, scratch):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, "bad\r\nurl", "<p>é</p>"), (3, None, None), (4, "u", ""),
              (5, "u", "x" * 500_000), (5, "u", "x" * 500_000), (None, "n", "alone")]
