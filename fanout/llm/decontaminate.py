op9_benchmark_decontamination: look for benchmark passages where the texts are stored

Symptom: The search for benchmark passages shuffles all document texts twice, though few documents share anything with a benchmark.
Evidence: On 0.51 GB of documents two joins by document id wrote 563 MB each, 1136 MB in all. One brought each text its matching hashes, the other its matching spans.
Fix: Tasks now hold the hashes of the benchmark items, which don't grow with the corpus, and compare texts with them in place. Only span hashes and word counts are joined by document id, so the items of documents with the same id are still reported together.
Effect: at 0.6 GB of input CPU 354 -> 215 s, shuffle 1.38 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.21 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 169 -> 68 MB; at 6 GB of input CPU 1318 -> 959 s, shuffle 13.81 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 12.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 139 -> 68 MB; with hot keys, at 0.6 GB of input CPU 218 -> 170 s, shuffle 0.40 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -6,14 +6,19 @@ shingle inside it, so documents and benchmark items first meet on these few
 hashes. All spans of ``window`` words around such a meeting are then joined with
 the items' spans, so a phrase that many texts hold brings no pair together unless
 a whole span is shared.
+
+Every task holds the items' hashes and the texts stay where they are stored, so
+the items, unlike the documents, have to be few enough to fit into a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +58,11 @@ def _anchors(words: np.ndarray, window: int) -> tuple[int, int, np.ndarray]:
     return width, span, hashes if len(words) >= window else hashes.min(keepdims=True)  # any one will do for a short item
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    return known.take(np.searchsorted(known, values), mode="clip") == values
+
+
 def _near(words: np.ndarray, met: np.ndarray, sizes: list[int], window: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the distinct spans of so many words that hold a shingle of ``met``."""
     for size in sizes:
@@ -98,30 +108,25 @@ def shared_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
                                              ["width", "span", "hash"])
 
     owned = saved(items.mapInArrow(item_spans, "item_id string, size int, span bigint"), "item-spans")
-    anchors = saved(items.mapInArrow(anchor, "width int, span int, hash bigint").distinct(), "anchors")
-    grids = [(row.width, row.span) for row in anchors.select("width", "span").distinct().collect()]  # three at most
+    anchors = items.mapInArrow(anchor, "width int, span int, hash bigint").distinct().toArrow()
+    grids = [(row["width"], row["span"]) for row in anchors.group_by(["width", "span"]).aggregate([]).to_pylist()]  # three at most
     sizes = [row.size for row in owned.select("size").distinct().collect()]  # at most ``window``
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            words = split_words(utf8(batch.column("text")))
-            kept = [np.unique(np.concatenate([winnow(words.hashes[a:b], *grid)[1] for grid in grids]))
-                    if grids else np.empty(0, np.uint64) for a, b in zip(words.bounds, words.bounds[1:])]
-            row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)),
-                                              pa.array(np.concatenate(kept).view(np.int64))], ["id", "hash"])
+    known = docs.sparkSession.sparkContext.broadcast(np.unique(anchors["hash"].to_numpy().view(np.uint64)))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             words = split_words(utf8(batch.column("text")))
-            found = [list(_near(words.hashes[a:b], np.array(met, np.int64).view(np.uint64), sizes, window))
-                     for a, b, met in zip(words.bounds, words.bounds[1:], batch.column("met").to_pylist())]
-            yield _span_rows(batch.column("doc_id"), found, "doc_id")
-
-    met = (docs.mapInArrow(fingerprint, f"id {id_type}, hash bigint").join(anchors.select("hash").distinct(), "hash", "left_semi")
-           .groupBy("id").agg(F.collect_set("hash").alias("met")))
-    near = docs.join(met, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "text", "met")
-    spans = near.mapInArrow(around, f"doc_id {id_type}, size int, span bigint")
+            kept = [[winnow(words.hashes[a:b], *grid)[1] for grid in grids] for a, b in zip(words.bounds, words.bounds[1:])]
+            row = np.repeat(np.arange(len(kept)), [sum(map(len, hashes)) for hashes in kept])
+            hashes = np.concatenate([np.empty(0, np.uint64), *chain.from_iterable(kept)])
+            met = _among(hashes, known.value)
+            row, hashes = row[met], hashes[met]
+            rows = np.unique(row)
+            found = [list(_near(words.hashes[words.bounds[i]:words.bounds[i + 1]], own, sizes, window))
+                     for i, own in zip(rows, np.split(hashes, 1 + np.flatnonzero(np.diff(row))))]
+            yield _span_rows(batch.column("doc_id").take(pa.array(rows)), found, "doc_id")
+
+    spans = docs.mapInArrow(around, f"doc_id {id_type}, size int, span bigint")
     return saved(spans.join(owned.select("size", "span").distinct(), ["size", "span"], "left_semi")
                  .select("doc_id", "size", "span").distinct(), "shared-spans"), owned
 
@@ -140,30 +145,30 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shared, owned = shared_spans(docs, items, window)
-    spans = shared.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("size", "span")).alias("spans"))
     names = (shared.join(owned, ["size", "span"]).select(F.col("doc_id").alias("owner"), "item_id").distinct()
              .groupBy("owner").agg(F.collect_list("item_id").alias("items")))
-    found = spans.join(names, F.col("id").eqNullSafe(F.col("owner")), "left").drop("owner")
+    found = shared.select("size", "span").distinct().toArrow()  # no more than the items have
+    by_size = {size: np.sort(found.filter(pc.equal(found["size"], size))["span"].to_numpy().view(np.uint64))
+               for size in found["size"].unique().to_pylist()}
+    spans = docs.sparkSession.sparkContext.broadcast(by_size)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            words, n_hit = split_words(utf8(batch.column("text"))), []
-            for a, b, spans in zip(words.bounds, words.bounds[1:], batch.column("spans").to_pylist()):
-                hit, by_size = np.zeros(b - a + 1, np.int64), {}
-                for span in spans or ():
-                    by_size.setdefault(span["size"], []).append(span["span"])
-                for size, hashes in by_size.items():
-                    at = np.flatnonzero(np.isin(shingles(words.hashes[a:b], size), np.array(hashes, np.int64).view(np.uint64)))
-                    np.add.at(hit, at, 1)
-                    np.add.at(hit, at + size, -1)
-                n_hit.append(int((np.cumsum(hit[:-1]) > 0).sum()))
+            words = split_words(utf8(batch.column("text")))
+            ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+            edges = np.zeros(len(ends) + 1, np.int64)
+            for size, hashes in spans.value.items():
+                at = np.flatnonzero(_among(shingles(words.hashes, size), hashes))
+                at = at[at + size <= ends[at]]  # not across two texts
+                edges[at] += 1
+                edges[at + size] -= 1
+            hit = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(words.bounds), pa.int64()),
-                                              pa.array(n_hit, pa.int64()), batch.column("items")],
-                                             ["doc_id", "n_words", "n_hit", "items"])
+                                              pa.array(np.diff(hit[words.bounds]), pa.int64())], ["doc_id", "n_words", "n_hit"])
 
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-            .select("doc_id", "text", "spans", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-            .mapInArrow(mark, f"doc_id {id_type}, n_words bigint, n_hit bigint, items array<string>"))
+    marked = docs.mapInArrow(mark, f"doc_id {id_type}, n_words bigint, n_hit bigint")
+    return (marked.join(names, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+            .select("doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, one_in: int = CONTAMINATED_ONE_IN) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fanout.llm import chat, quality, simple8b
-from fanout.llm.decontaminate import contamination, shared_spans
+from fanout.llm.decontaminate import benchmark_overlap, contamination, shared_spans
 from fanout.llm.packing import pack, packed_documents, packing_plan
 from fanout.llm.char_lm import ORDER, discounts, grams
 from fanout.llm.quality import gram_model, quality_scores, text_costs, trusted_texts
@@ -167,6 +167,22 @@ def test_a_phrase_in_every_text_brings_no_texts_together(spark):
     assert {r.doc_id for r in shared.collect()} == {300} and shared.count() == 9 + 2 * 20 - 12
 
 
+def test_benchmark_words_are_counted_without_moving_texts(spark):
+    words = [f"w{i}" for i in range(20)]
+    item, start, cut, rest = (" ".join(w) for w in (words, words[:16], words[:8], words[8:]))  # the last two match only as one text
+    texts = [(1, f"a {item}"), (1, "b c"), (1, f"a {item}"), (None, start), (None, None), (2, ""), (3, "a b"), (4, cut), (5, rest)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").coalesce(1)
+    report = benchmark_overlap(docs, spark.createDataFrame([("x", item), ("y", "B, c"), (None, item), ("z", None)], "item_id string, text string"))
+    got = Counter((r.doc_id, r.n_words, r.n_hit, *sorted(r["items"])) for r in report.collect())
+    assert got == Counter([(1, 21, 20, "x", "y"), (1, 2, 2, "x", "y"), (1, 21, 20, "x", "y"), (None, 16, 16, "x"), (None, 0, 0, "x"), (2, 0, 0),
+                           (3, 2, 0), (4, 8, 0), (5, 12, 0)])
+    assert benchmark_overlap(docs, docs.limit(0).withColumn("item_id", F.lit("x"))).filter("n_hit = 0").count() == len(texts)
+    plan = report._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert [plan.left().output().apply(i).name() for i in range(plan.left().output().size())] == ["doc_id", "n_words", "n_hit"]
+
+
 def _plain_costs(trained, texts):
     """Interpolated modified Kneser-Ney costs from the definition: symbols are tuples, counts are dictionaries."""
     def windows(text):
